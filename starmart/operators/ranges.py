@@ -40,10 +40,12 @@ def range_lookup(df: DataFrame, value_col: str, ranges: DataFrame, payload,
     return joined.select(*[keyed[c] for c in df.columns], *[listed[p] for p in payload])
 
 
-def locate_ips(hits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
+def locate_ips(hits: DataFrame, ip_ranges: DataFrame, keep=()) -> DataFrame:
     """weblog_id, client_ip as stored, its IPv4 number and the country of its range.
 
-    ``hits`` should hold one row per weblog_id (see ``distinct_hits``).
+    ``hits`` should hold one row per weblog_id (see ``distinct_hits``); columns
+    named in ``keep`` are carried along.
     """
-    numbered = hits.select("weblog_id", "client_ip", ipv4_number("client_ip").alias("ip_number"))
-    return range_lookup(numbered, "ip_number", ip_ranges, "country")
+    numbered = hits.select("weblog_id", "client_ip", *keep, ipv4_number("client_ip").alias("ip_number"))
+    located = range_lookup(numbered, "ip_number", ip_ranges, "country")
+    return located.select("weblog_id", "client_ip", "ip_number", "country", *keep)

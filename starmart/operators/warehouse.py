@@ -110,10 +110,13 @@ def fact_orders(items: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFr
 def distinct_hits(hits: DataFrame) -> DataFrame:
     """One row per weblog_id: re-sent copies of a hit are identical, keep one.
 
-    De-duplicating on the id alone hashes one long instead of every column, and
-    the partial aggregation collapses copies before the shuffle.
+    Because copies agree on every column, a plain ``distinct`` of the projected
+    columns is the same as de-duplicating on the id; it plans as a hash
+    aggregation whose partial step collapses copies before the shuffle
+    (``dropDuplicates`` on the id would need a sort-based aggregate to carry
+    the text columns along).
     """
-    return hits.dropDuplicates(["weblog_id"])
+    return hits.distinct()
 
 
 def device_keys(hits: DataFrame) -> DataFrame:

@@ -24,8 +24,7 @@ def _hits(spark: SparkSession, location: str) -> DataFrame:
 
 def located_hits(hits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Distinct hits with their customer and the country of their IPv4 address."""
-    located = locate_ips(hits.select("weblog_id", "client_ip"), ip_ranges)
-    return located.join(hits.select("weblog_id", "customer_id"), "weblog_id")
+    return locate_ips(hits, ip_ranges, keep=("customer_id",))
 
 
 def _located_hits_from(spark: SparkSession, location: str) -> DataFrame:
