@@ -36,6 +36,8 @@ class Contract:
     uniques: tuple = ()
     references: tuple = ()
     domains: dict = field(default_factory=dict)
+    # True when rows sharing the key are re-sent copies (identical in every column).
+    copies: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -142,6 +144,7 @@ WEB_HITS = Contract(
     widths={"client_ip": 50, "username": 50, "device_type": 50},
     references=(Reference("company_id", "companies", "company_id"),
                 Reference("customer_id", "end_customers", "customer_id")),
+    copies=True,
 )
 
 # Parents come before their children, so one pass in this order reaches every

@@ -30,12 +30,9 @@ def _key_text(contract: Contract):
     return F.col(contract.key).cast("string")
 
 
-def row_rules(df: DataFrame, contract: Contract, include_key: bool = True,
-              kinds=("not_null", "width", "domain", "range")) -> DataFrame:
-    """(row_key, rule) for every row-level rule each row breaks, in one pass.
-
-    row_key is the primary key as decimal text.
-    """
+def row_rule_columns(contract: Contract, include_key: bool = True,
+                     kinds=("not_null", "width", "domain", "range")) -> list:
+    """One column per row-level rule: the rule's name where the row breaks it, else NULL."""
     checks = []
     if "not_null" in kinds:
         required = ([contract.key] if include_key else []) + list(contract.required)
@@ -47,6 +44,16 @@ def row_rules(df: DataFrame, contract: Contract, include_key: bool = True,
                    for c, allowed in contract.domains.items()]
     if "range" in kinds and contract.name == "order_items":
         checks.append(F.when(exceeds_money(exact_line_total()), F.lit("range:total")))
+    return checks
+
+
+def row_rules(df: DataFrame, contract: Contract, include_key: bool = True,
+              kinds=("not_null", "width", "domain", "range")) -> DataFrame:
+    """(row_key, rule) for every row-level rule each row breaks, in one pass.
+
+    row_key is the primary key as decimal text.
+    """
+    checks = row_rule_columns(contract, include_key, kinds)
     if not checks:
         return None
     broken = F.array_compact(F.array(*checks))

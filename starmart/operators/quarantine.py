@@ -6,26 +6,60 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starmart.contracts import SOURCES
+from starmart.contracts import SOURCES, Contract
 from starmart.operators.cascade import _children_of
-from starmart.operators.quality import dangling, row_rules
+from starmart.operators.quality import row_rule_columns
 
 REJECT_COLUMNS = ["table_name", "row_key", "reasons"]
 
 
-def later_duplicates(df: DataFrame, key: str, cols) -> DataFrame:
-    """Rows whose non-null ``cols`` value already belongs to a row with a lower ``key``.
+def flagged_schema(contract: Contract) -> T.StructType:
+    """The contract's columns plus ``reasons`` and ``outcome`` ('clean' or 'rejected')."""
+    return T.StructType(list(contract.schema.fields) + [
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+        T.StructField("outcome", T.StringType())])
 
-    The lowest key per value comes from a partial aggregation over values held
-    more than once; only rows of those values meet it in the join.
+
+def flag_rows(df: DataFrame, contract: Contract, parents: dict) -> DataFrame:
+    """Every row of ``df`` with the sorted list of rules it breaks and its outcome.
+
+    ``parents`` maps a parent table name to its status table (key, rejected),
+    one row per parent row. One left join per foreign key against that compact
+    table tells both whether the parent exists (``references:COL``) and whether
+    it was rejected (``parent_rejected:COL``), so the table is scanned once and
+    never anti-joined rule by rule. A unique key is checked by joining the
+    lowest primary key of each value held more than once.
     """
-    cols = list(cols)
-    nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    firsts = (df.where(nonnull).groupBy(*cols)
-              .agg(F.min(key).alias("_first_key"), F.count(F.lit(1)).alias("_n"))
-              .where("_n > 1").drop("_n"))
-    return df.where(nonnull).join(firsts, cols).where(F.col(key) > F.col("_first_key"))
+    key = contract.key
+    rules = row_rule_columns(contract)
+    joined = df
+    for i, ref in enumerate(contract.references):
+        if ref.parent not in parents:
+            continue
+        pk, rej = f"_p{i}_key", f"_p{i}_rejected"
+        status = parents[ref.parent].select(F.col("key").alias(pk), F.col("rejected").alias(rej))
+        joined = joined.join(status, joined[ref.column] == status[pk], "left")
+        rules.append(F.when(F.col(ref.column).isNotNull() & F.col(pk).isNull(),
+                            F.lit(f"references:{ref.column}")))
+        rules.append(F.when(F.col(rej), F.lit(f"parent_rejected:{ref.column}")))
+    for i, cols in enumerate(contract.uniques):
+        cols = list(cols)
+        first = f"_u{i}_first"
+        nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        firsts = (df.where(nonnull).groupBy(*cols)
+                  .agg(F.min(key).alias(first), F.count(F.lit(1)).alias("_n"))
+                  .where("_n > 1").drop("_n"))
+        renamed = firsts.select(*[F.col(c).alias(f"_u{i}_{c}") for c in cols], first)
+        cond = reduce(lambda a, b: a & b, [joined[c] == renamed[f"_u{i}_{c}"] for c in cols])
+        joined = joined.join(renamed, cond, "left")
+        rules.append(F.when(F.col(key) > F.col(first), F.lit("unique:" + ",".join(cols))))
+    reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*rules))))
+    return joined.select(
+        *contract.column_names,
+        reasons.alias("reasons"),
+        F.when(F.size(reasons) > 0, F.lit("rejected")).otherwise(F.lit("clean")).alias("outcome"))
 
 
 def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None) -> tuple:
@@ -36,43 +70,32 @@ def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None) -> tup
     money type, points at a missing parent, repeats a unique value of a row
     with a lower key, or points at a rejected parent (``parent_rejected:COL``).
     Tables are visited parents first, so rejection follows the references down
-    in one pass. Copies of a row sharing a primary key count as one row.
+    in one pass. Re-sent copies of a row count as one row.
 
-    ``materialize(name, df)`` may write and re-read each table's rejects before
-    children use them, so they are computed once.
+    ``materialize(name, flagged)`` should write each table's flagged rows
+    (partitioned by outcome) and return a scan of them, so each table is
+    computed once and its children read its status from the files.
     """
-    rejected_keys, reject_frames, clean = {}, [], {}
-    for name in _children_of({n: c for n, c in contracts.items() if n in tables}):
-        contract = contracts[name]
-        key = contract.key
-        df = tables[name].dropDuplicates([key])
-        reasons = []
-        own = row_rules(df, contract)
-        if own is not None:
-            reasons.append(own.select(F.col("row_key").cast("long").alias("row_key"), "rule"))
-        for ref in contract.references:
-            if ref.parent in tables:
-                bad = dangling(df, ref.column, tables[ref.parent], ref.parent_key)
-                reasons.append(bad.select(F.col(key).alias("row_key"),
-                                          F.lit(f"references:{ref.column}").alias("rule")))
-            if ref.parent in rejected_keys:
-                parent = rejected_keys[ref.parent].select(F.col("row_key").alias("_rejected_key"))
-                hit = (df.where(F.col(ref.column).isNotNull())
-                       .join(parent, F.col(ref.column) == F.col("_rejected_key"), "left_semi"))
-                reasons.append(hit.select(F.col(key).alias("row_key"),
-                                          F.lit(f"parent_rejected:{ref.column}").alias("rule")))
-        for cols in contract.uniques:
-            dup = later_duplicates(df, key, cols)
-            reasons.append(dup.select(F.col(key).alias("row_key"),
-                                      F.lit("unique:" + ",".join(cols)).alias("rule")))
-        rejects = (reduce(lambda a, b: a.unionByName(b), reasons)
-                   .groupBy("row_key").agg(F.array_sort(F.collect_set("rule")).alias("reasons"))
-                   .select(F.lit(name).alias("table_name"), "row_key", "reasons"))
+    present = {n: c for n, c in contracts.items() if n in tables}
+    parents, clean, rejects = {}, {}, []
+    for name in _children_of(present):
+        contract = present[name]
+        df = tables[name].select(*contract.column_names)
+        if contract.copies:
+            df = df.distinct()
+        flagged = flag_rows(df, contract, parents)
         if materialize is not None:
-            rejects = materialize(name, rejects)
-        reject_frames.append(rejects)
-        rejected_keys[name] = rejects.select("row_key")
-        clean[name] = (df.where(F.col(key).isNotNull())
-                       .join(rejects.select(F.col("row_key").alias(key)), key, "left_anti"))
-    all_rejects = reduce(lambda a, b: a.unionByName(b), reject_frames)
-    return clean, all_rejects
+            flagged = materialize(name, flagged)
+        parents[name] = flagged.select(F.col(contract.key).alias("key"),
+                                       (F.col("outcome") == "rejected").alias("rejected"))
+        clean[name] = flagged.where(F.col("outcome") == "clean").select(*contract.column_names)
+        rejects.append(flagged.where(F.col("outcome") == "rejected")
+                       .select(F.lit(name).alias("table_name"),
+                               F.col(contract.key).alias("row_key"), "reasons"))
+    return clean, reduce(lambda a, b: a.unionByName(b), rejects)
+
+
+def read_clean(spark, path: str, contract: Contract) -> DataFrame:
+    """The clean rows of a table written by quarantine (its outcome=clean partition)."""
+    return (spark.read.schema(flagged_schema(contract)).parquet(path)
+            .where(F.col("outcome") == "clean").select(*contract.column_names))

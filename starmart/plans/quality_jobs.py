@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.contracts import SOURCES, WAREHOUSE
 from starmart.operators import quality as q
 from starmart.operators.cascade import cascade_delete
-from starmart.operators.quarantine import quarantine
+from starmart.operators.quarantine import flagged_schema, quarantine
 from starmart.plans.star import Star
 from starmart.session import work_folder
 from starmart.sources.sinks import write_and_read, write_table
@@ -69,18 +69,28 @@ def run_cascade_delete_company(spark: SparkSession, location: str, company_id: i
     return deleted
 
 
-def run_source_quarantine(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Quarantine the eight source tables; writes clean copies and the rejects table."""
-    out = out or work_folder(spark, "quarantine")
-    tables = read_sources(spark, location)
+def quarantine_tables(tables: dict, out: str, contracts: dict = SOURCES) -> tuple:
+    """Quarantine ``tables`` into ``out``; return (clean tables, rejects).
 
-    def materialize(name, df):
-        return write_and_read(df, f"{out}/rejects_by_table/{name}")
+    Each table is written once, partitioned by outcome:
+    ``out/<table>/outcome=clean`` is its clean copy and
+    ``out/<table>/outcome=rejected`` its rejected rows with their reasons.
+    """
+    spark = next(iter(tables.values())).sparkSession
 
-    clean, rejects = quarantine(tables, materialize=materialize)
-    for name, df in clean.items():
-        write_table(df, f"{out}/clean/{name}")
-    return write_and_read(rejects, f"{out}/rejects")
+    def materialize(name, flagged):
+        path = f"{out}/{name}"
+        flagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        return spark.read.schema(flagged_schema(contracts[name])).parquet(path)
+
+    return quarantine(tables, contracts, materialize=materialize)
+
+
+def run_source_quarantine(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Quarantine the eight source tables; writes clean copies and rejects, returns the rejects."""
+    out = out or work_folder(spark, "quarantine")
+    _, rejects = quarantine_tables(read_sources(spark, location), out)
+    return rejects
 
 
 # --- The same reports in SQL, generated from the contracts -------------------------
@@ -178,3 +188,32 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'campaigns', k FROM d_campaigns
   UNION ALL SELECT 'web_hits', k FROM d_hits
   UNION ALL SELECT 'order_items', k FROM d_items) v"""
+
+
+def _quarantine_sql() -> str:
+    ctes, finals = [], []
+    for name, c in SOURCES.items():
+        src = f"(SELECT DISTINCT * FROM {name})" if c.copies else name
+        rules = [f"CASE WHEN t.{col} IS NULL THEN 'not_null:{col}' END" for col in [c.key, *c.required]]
+        rules += [f"CASE WHEN length(t.{col}) > {n} THEN 'width:{col}' END" for col, n in c.widths.items()]
+        rules += [f"CASE WHEN t.{col} NOT IN ({', '.join(repr(v) for v in allowed)}) THEN 'domain:{col}' END"
+                  for col, allowed in c.domains.items()]
+        if name == "order_items":
+            rules.append("CASE WHEN abs(t.quantity * t.price) > 99999999.99 THEN 'range:total' END")
+        for r in c.references:
+            rules.append(f"CASE WHEN t.{r.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {r.parent} p "
+                         f"WHERE p.{r.parent_key} = t.{r.column}) THEN 'references:{r.column}' END")
+            rules.append(f"CASE WHEN t.{r.column} IN (SELECT row_key FROM q_{r.parent}) "
+                         f"THEN 'parent_rejected:{r.column}' END")
+        for cols in c.uniques:
+            match = " AND ".join(f"u.{x} = t.{x}" for x in cols)
+            rules.append(f"CASE WHEN t.{c.key} > (SELECT min(u.{c.key}) FROM {name} u WHERE {match}) "
+                         f"THEN 'unique:{','.join(cols)}' END")
+        ctes.append(f"q_{name} AS (SELECT * FROM (SELECT t.{c.key} AS row_key, "
+                    f"list_sort(list_distinct(list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL))) AS reasons "
+                    f"FROM {src} t) v WHERE len(reasons) > 0)")
+        finals.append(f"SELECT '{name}' AS table_name, row_key, reasons FROM q_{name}")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(finals)
+
+
+SOURCE_QUARANTINE_SQL = _quarantine_sql()

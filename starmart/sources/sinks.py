@@ -33,11 +33,16 @@ def append_table(df: DataFrame, path: str, contract: Contract) -> None:
     ordered.write.mode("append").parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Scan a Parquet table, or an empty frame when nothing has been written yet."""
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.createDataFrame([], schema)
