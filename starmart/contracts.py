@@ -38,6 +38,8 @@ class Contract:
     domains: dict = field(default_factory=dict)
     # True when rows sharing the key are re-sent copies (identical in every column).
     copies: bool = False
+    # Columns the database fills with the load time when an insert omits them.
+    defaults: tuple = ("created_at", "updated_at")
 
     @property
     def schema(self) -> T.StructType:
@@ -110,6 +112,7 @@ PURCHASE_ORDERS = Contract(
      ("total_amount", MONEY)] + AUDIT,
     key="order_id",
     required=("total_amount",),
+    defaults=("order_date", "created_at", "updated_at"),
     references=(Reference("company_id", "companies", "company_id"),
                 Reference("customer_id", "end_customers", "customer_id")),
 )
