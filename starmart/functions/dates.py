@@ -27,3 +27,21 @@ def months_before(as_of, months: int) -> Column:
     if isinstance(as_of, (dt.date, str)):
         as_of = F.lit(str(as_of)).cast("date")
     return F.add_months(as_of, -months)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def utc_instant(ts) -> Column:
+    """A zone-less UTC wall-clock time as an instant (TIMESTAMP), whatever the session zone.
+
+    Stream watermarks and event-time windows need instants; the shop's times
+    are stored without a zone and mean UTC.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def utc_wall_clock(instant) -> Column:
+    """The inverse of ``utc_instant``: an instant as a zone-less UTC time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit(_EPOCH).cast("timestamp_ntz"))
