@@ -10,6 +10,7 @@ from starmart.operators import quality as q
 from starmart.operators.cascade import cascade_delete
 from starmart.operators.quarantine import flagged_schema, quarantine
 from starmart.plans.star import Star
+from starmart.plans.star_sql import STAR_CTES
 from starmart.session import work_folder
 from starmart.sources.sinks import write_and_read, write_table
 from starmart.sources.tables import read_sources
@@ -217,3 +218,32 @@ def _quarantine_sql() -> str:
 
 
 SOURCE_QUARANTINE_SQL = _quarantine_sql()
+
+
+def _warehouse_sql() -> str:
+    views = {"dim_company": "w_dim_company", "dim_customer": "w_dim_customer", "dim_product": "w_dim_product",
+             "dim_date": "dim_date", "dim_device": "dim_device", "fact_orders": "fact_dev"}
+    parts = []
+    for name in STAR_CHECKED:
+        c, view = WAREHOUSE[name], views[name]
+        key = f"CAST({c.key} AS VARCHAR)"
+        parts += [f"SELECT '{name}', 'not_null:{col}', {key} FROM {view} WHERE {col} IS NULL"
+                  for col in c.required]
+        parts += [f"SELECT '{name}', 'width:{col}', {key} FROM {view} WHERE length({col}) > {n}"
+                  for col, n in c.widths.items()]
+        parts.append(f"SELECT '{name}', 'unique:{c.key}', {key} FROM {view} WHERE {c.key} IS NOT NULL "
+                     f"GROUP BY {c.key} HAVING count(*) > 1")
+        parts += [f"SELECT '{name}', 'references:{r.column}', CAST(t.{c.key} AS VARCHAR) FROM {view} t "
+                  f"WHERE t.{r.column} IS NOT NULL AND t.{r.column} NOT IN "
+                  f"(SELECT {r.parent_key} FROM {views[r.parent]} WHERE {r.parent_key} IS NOT NULL)"
+                  for r in c.references]
+    body = "\nUNION ALL\n".join(parts)
+    return (STAR_CTES + """
+, w_dim_company AS (SELECT company_id, cuit, company_name, company_type FROM companies),
+w_dim_customer AS (SELECT customer_id, full_name, document_number FROM end_customers),
+w_dim_product AS (SELECT product_id, product_name, supplier_id, default_price FROM products)
+SELECT DISTINCT col0 AS table_name, col1 AS rule, col2 AS row_key FROM (
+""" + body + "\n) v(col0, col1, col2)")
+
+
+WAREHOUSE_INTEGRITY_CHECK_SQL = _warehouse_sql()
