@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+IPV4_PATTERN = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def ipv4_number(ip) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a dotted IPv4 address, else NULL.
 
     Surrounding white space is ignored. IPv6, 'unknown' and octets above 255
-    give NULL.
+    give NULL. The text is matched once and folded octet by octet, so the
+    expression evaluates one regular expression per row.
     """
     ip = F.col(ip) if isinstance(ip, str) else ip
-    text = F.regexp_replace(ip, r"^\s+|\s+$", "")
-    valid = text.rlike(IPV4_PATTERN)
-    # Octets are read only where the whole text matched, so every cast sees digits.
-    octets = [F.when(valid, F.regexp_extract(text, IPV4_PATTERN, i).cast("long"))
-              for i in range(1, 5)]
-    for o in octets:
-        valid = valid & (o <= 255)
-    number = (octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3])
-    return F.when(valid, number).cast("long")
+    text = F.trim(ip, F.lit(WHITE_SPACE))
+    octets = F.split(F.when(text.rlike(IPV4_PATTERN), text), r"\.")
+    return F.aggregate(octets, F.lit(0).cast("long"),
+                       lambda acc, x: F.when(x.cast("long") <= 255, acc * 256 + x.cast("long")))

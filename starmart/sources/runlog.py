@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import regex_groups
+
 LOG_LINE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) - ([A-Z]+) - (.*)$"
 
 # Message prefixes that mark the stages of a run, in the order a run logs them.
@@ -24,13 +26,13 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
 
     Lines outside the format (tracebacks, junk) and impossible times are dropped.
     """
-    text = F.col("line")
-    ok = text.rlike(LOG_LINE)
-    part = [F.regexp_extract(text, LOG_LINE, i) for i in range(1, 10)]
+    staged = lines.withColumn("_parts", regex_groups("line", LOG_LINE, 9))
+    ok = F.col("_parts").isNotNull()
+    part = [F.col("_parts")[i] for i in range(9)]
     seconds = part[5].cast("decimal(8,3)") + part[6].cast("decimal(8,3)") / 1000
     ts = F.try_make_timestamp_ntz(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
                                   part[3].cast("int"), part[4].cast("int"), seconds)
-    return (lines.where(ok)
+    return (staged.where(ok)
             .select(F.col("run_folder").alias("run_id"), "line_id", ts.alias("logged_at"),
                     part[7].alias("level"), part[8].alias("message"))
             .where(F.col("logged_at").isNotNull()))

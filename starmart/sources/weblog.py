@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.devices import device_class
+from starmart.functions.text import regex_groups
 
 # English month abbreviations as they appear in log times, January first.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -38,13 +39,14 @@ def _dash_to_null(c):
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every input line with its parsed fields and ``reason`` (NULL when the line parsed).
 
-    The regular expression is tested once; groups are extracted only from
-    lines that matched. All work stays in JVM expressions.
+    The line is matched and split into its groups in one step (see
+    ``regex_groups``); every field is then read from that array. All work
+    stays in JVM expressions.
     """
     text = F.col(line_col)
-    matched = text.rlike(ACCESS_LINE)
-    g = {name: F.when(matched, F.regexp_extract(text, ACCESS_LINE, i + 1))
-         for i, name in enumerate(GROUPS)}
+    staged = lines.withColumn("_groups", regex_groups(text, ACCESS_LINE, len(GROUPS)))
+    matched = F.col("_groups").isNotNull()
+    g = {name: F.col("_groups")[i] for i, name in enumerate(GROUPS)}
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), g["mon"]).cast("int")
     local = F.try_make_timestamp_ntz(g["year"].cast("int"), month, g["day"].cast("int"),
                                      g["hour"].cast("int"), g["minute"].cast("int"),
@@ -55,8 +57,8 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     utc = F.timestamp_add("MINUTE", -F.coalesce(offset_minutes, F.lit(0)), local)
     reason = (F.when(~matched | text.isNull(), F.lit("unparseable"))
               .when(local.isNull(), F.lit("invalid_time")))
-    return lines.select(
-        "*",
+    return staged.select(
+        *lines.columns,
         g["client_ip"].alias("client_ip"),
         _dash_to_null(g["user"]).alias("username"),
         utc.alias("log_time"),
