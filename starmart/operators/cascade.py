@@ -28,6 +28,19 @@ def _children_of(contracts: dict) -> list:
     return order
 
 
+def reference_levels(contracts: dict) -> list:
+    """Tables grouped by depth in the reference graph: parents' levels come first.
+
+    Tables of one level do not reference each other, so their work can run
+    side by side.
+    """
+    level = {}
+    for name in _children_of(contracts):
+        parents = [r.parent for r in contracts[name].references if r.parent in contracts]
+        level[name] = 1 + max((level[p] for p in parents), default=-1)
+    return [[n for n in level if level[n] == i] for i in range(max(level.values(), default=-1) + 1)]
+
+
 def deleted_keys(tables: dict, table: str, keys: DataFrame, contracts: dict = SOURCES,
                  materialize=None) -> dict:
     """Primary keys removed from each table when ``keys`` of ``table`` are deleted.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.contracts import SOURCES, Contract
-from starmart.operators.cascade import _children_of
+from starmart.operators.cascade import reference_levels
 from starmart.operators.quality import row_rule_columns
 
 REJECT_COLUMNS = ["table_name", "row_key", "reasons"]
@@ -62,7 +62,7 @@ def flag_rows(df: DataFrame, contract: Contract, parents: dict) -> DataFrame:
         F.when(F.size(reasons) > 0, F.lit("rejected")).otherwise(F.lit("clean")).alias("outcome"))
 
 
-def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None) -> tuple:
+def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None, run_level=None) -> tuple:
     """(clean, rejects): each table without its rejected rows, and the rejects with reasons.
 
     A row is rejected when it leaves a required value empty, holds a value
@@ -75,23 +75,30 @@ def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None) -> tup
     ``materialize(name, flagged)`` should write each table's flagged rows
     (partitioned by outcome) and return a scan of them, so each table is
     computed once and its children read its status from the files.
+    ``run_level({name: callable})`` may run the materializations of one level
+    of the reference graph side by side; by default they run one by one.
     """
     present = {n: c for n, c in contracts.items() if n in tables}
     parents, clean, rejects = {}, {}, []
-    for name in _children_of(present):
-        contract = present[name]
-        df = tables[name].select(*contract.column_names)
-        if contract.copies:
-            df = df.distinct()
-        flagged = flag_rows(df, contract, parents)
+    for level in reference_levels(present):
+        flagged = {}
+        for name in level:
+            contract = present[name]
+            df = tables[name].select(*contract.column_names)
+            if contract.copies:
+                df = df.distinct()
+            flagged[name] = flag_rows(df, contract, parents)
         if materialize is not None:
-            flagged = materialize(name, flagged)
-        parents[name] = flagged.select(F.col(contract.key).alias("key"),
-                                       (F.col("outcome") == "rejected").alias("rejected"))
-        clean[name] = flagged.where(F.col("outcome") == "clean").select(*contract.column_names)
-        rejects.append(flagged.where(F.col("outcome") == "rejected")
-                       .select(F.lit(name).alias("table_name"),
-                               F.col(contract.key).alias("row_key"), "reasons"))
+            jobs = {name: (lambda n=name: materialize(n, flagged[n])) for name in level}
+            flagged = run_level(jobs) if run_level else {n: fn() for n, fn in jobs.items()}
+        for name in level:
+            contract, done = present[name], flagged[name]
+            parents[name] = done.select(F.col(contract.key).alias("key"),
+                                        (F.col("outcome") == "rejected").alias("rejected"))
+            clean[name] = done.where(F.col("outcome") == "clean").select(*contract.column_names)
+            rejects.append(done.where(F.col("outcome") == "rejected")
+                           .select(F.lit(name).alias("table_name"),
+                                   F.col(contract.key).alias("row_key"), "reasons"))
     return clean, reduce(lambda a, b: a.unionByName(b), rejects)
 
 

@@ -9,6 +9,7 @@ from starmart.contracts import SOURCES, WAREHOUSE
 from starmart.operators import quality as q
 from starmart.operators.cascade import cascade_delete
 from starmart.operators.quarantine import flagged_schema, quarantine
+from starmart.plans.concurrency import run_all
 from starmart.plans.star import Star
 from starmart.plans.star_sql import STAR_CTES
 from starmart.session import work_folder
@@ -84,7 +85,7 @@ def quarantine_tables(tables: dict, out: str, contracts: dict = SOURCES) -> tupl
         flagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
         return spark.read.schema(flagged_schema(contracts[name])).parquet(path)
 
-    return quarantine(tables, contracts, materialize=materialize)
+    return quarantine(tables, contracts, materialize=materialize, run_level=run_all)
 
 
 def run_source_quarantine(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
