@@ -30,11 +30,12 @@ DIM_LEAD_COLUMNS = ["lead_id", "source_lead_id", "first_name", "last_name", "ema
 def parse_lead_lines(lines: DataFrame) -> DataFrame:
     """Data lines of every sheet with their fields and ``reason`` (NULL when valid).
 
-    Header lines (line_no 1) and empty lines are dropped. Rejected lines are
+    Header lines (line_no 1) and empty lines are dropped; a NULL line_no
+    means the line's position is unknown and the line is data. Rejected lines are
     those without exactly ten fields, with a non-integer score, or with a
     date that is not a real yyyy-MM-dd day.
     """
-    data = lines.where((F.col("line_no") != 1) & (F.trim(F.col("line")) != ""))
+    data = lines.where(F.coalesce(F.col("line_no") != 1, F.lit(True)) & (F.trim(F.col("line")) != ""))
     well_formed = F.col("line").rlike(TEN_FIELDS)
     parts = F.split(F.col("line"), FIELD_SEPARATOR)
     fields = [F.when(well_formed, F.regexp_replace(parts[i], r'^"(.*)"$', "$1")).alias(name)
@@ -81,6 +82,19 @@ def ingest_lead_lines(lines: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/dim_lead")
 
 
+def read_lead_files(spark, path: str) -> DataFrame:
+    """Lead spreadsheets saved as CSV files, as (line_id, sheet_name, line_no, line).
+
+    A file's header line gets line_no 1; other lines get no position, which
+    the parser treats as data. line_id is unique and follows each file's
+    order, and no shuffle is needed to assign it.
+    """
+    header = ",".join(LEAD_HEADER)
+    raw = spark.read.text(path).select(F.input_file_name().alias("sheet_name"), F.col("value").alias("line"))
+    return raw.select(F.monotonically_increasing_id().alias("line_id"), "sheet_name",
+                      F.when(F.col("line") == header, F.lit(1)).cast("int").alias("line_no"), "line")
+
+
 def lead_funnel_by_source(leads: DataFrame) -> DataFrame:
     """Leads, converted leads and conversion share per lead source as written."""
     return (leads.groupBy("lead_source")
