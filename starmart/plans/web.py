@@ -27,7 +27,8 @@ def located_hits(hits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     return locate_ips(hits, ip_ranges, keep=("customer_id",))
 
 
-def _located_hits_from(spark: SparkSession, location: str) -> DataFrame:
+def located_hits_from(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct hits at ``location`` with customer and country."""
     hits = _hits(spark, location).select("weblog_id", "client_ip", "customer_id")
     return located_hits(hits, read_table(spark, location, "ip_ranges"))
 
@@ -38,12 +39,12 @@ def run_locate_ips(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_login_country_ranking(spark: SparkSession, location: str) -> DataFrame:
-    return reports.login_country_ranking(_located_hits_from(spark, location))
+    return reports.login_country_ranking(located_hits_from(spark, location))
 
 
 def run_top_country_products(spark: SparkSession, location: str, k: int = 1) -> DataFrame:
     star = Star.from_location(spark, location)
-    located = _located_hits_from(spark, location)
+    located = located_hits_from(spark, location)
     return reports.top_country_products(located, star.fact_orders, star.t["products"], k)
 
 
