@@ -93,12 +93,9 @@ def append_batches(spark: SparkSession, batches: dict, path: str, contract: Cont
     todo = {bid: df for bid, df in batches.items() if bid not in done}
     if not todo:
         return []
-    frames = [df.select([F.col(c).cast(t).alias(c) for c, t in contract.columns])
-              .withColumn("batch", F.lit(bid)) for bid, df in todo.items()]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    union.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    frames = [df.select(*[F.col(c).cast(t).alias(c) for c, t in contract.columns], F.lit(bid).alias("batch"))
+              for bid, df in todo.items()]
+    _balanced_union(frames).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch").parquet(f"{path}/data")
     now = F.current_timestamp().cast("timestamp_ntz")
     spark.createDataFrame([(bid,) for bid in sorted(todo)], "batch_id string") \
@@ -107,6 +104,18 @@ def append_batches(spark: SparkSession, batches: dict, path: str, contract: Cont
     return sorted(todo)
 
 
+def _balanced_union(frames: list) -> DataFrame:
+    """Union frames already aligned by name, pairing them up so the plan stays shallow.
+
+    Chaining one union after another re-analyses an ever longer plan; pairing
+    keeps the work proportional to n log n for many batches.
+    """
+    while len(frames) > 1:
+        frames = [frames[i].union(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]
+
+
 def read_appended(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
     data = spark.read.schema(T.StructType(contract.schema.fields + [T.StructField("batch", T.StringType())]))
     return data.parquet(f"{path}/data").select(*contract.column_names)

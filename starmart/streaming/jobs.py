@@ -30,10 +30,17 @@ ACCESS_LOG_SCHEMA = "line_id long, file_name string, line string"
 RUN_LOG_SCHEMA = "line_id long, run_folder string, line string"
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``source``; files are taken oldest first, a few per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``source``; files are taken oldest first.
+
+    ``files_per_batch`` caps the files of one micro-batch (Spark's
+    ``maxFilesPerTrigger``), which bounds the batch size when a backlog builds
+    up; by default a batch takes every new file.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def run_until_idle(query_writer, checkpoint: str) -> None:
