@@ -151,7 +151,7 @@ WEB_HITS = Contract(
 )
 
 # Parents come before their children, so one pass in this order reaches every
-# descendant of a row (the reference graph has no cycles).
+# descendant of a row (the foreign-key graph has no cycles).
 SOURCES = {c.name: c for c in (COMPANIES, END_CUSTOMERS, PRODUCTS, PRICE_LISTS, PURCHASE_ORDERS,
                                CAMPAIGNS, WEB_HITS, ORDER_ITEMS)}
 # The seven tables the refresh extracts; price lists are not part of the star.

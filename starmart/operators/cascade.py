@@ -29,7 +29,7 @@ def _children_of(contracts: dict) -> list:
 
 
 def reference_levels(contracts: dict) -> list:
-    """Tables grouped by depth in the reference graph: parents' levels come first.
+    """Tables grouped by depth in the foreign-key graph: parents' levels come first.
 
     Tables of one level do not reference each other, so their work can run
     side by side.
@@ -45,7 +45,7 @@ def deleted_keys(tables: dict, table: str, keys: DataFrame, contracts: dict = SO
                  materialize=None) -> dict:
     """Primary keys removed from each table when ``keys`` of ``table`` are deleted.
 
-    The reference graph has no cycles, so visiting tables parents-first reaches
+    The foreign-key graph has no cycles, so visiting tables parents-first reaches
     the fixpoint in one pass: a row goes when any foreign key holds a deleted
     parent key. Each table's deleted set is found with semi joins and may be
     passed through ``materialize`` (for example a write and read-back) before

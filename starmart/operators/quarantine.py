@@ -76,7 +76,7 @@ def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None, run_le
     (partitioned by outcome) and return a scan of them, so each table is
     computed once and its children read its status from the files.
     ``run_level({name: callable})`` may run the materializations of one level
-    of the reference graph side by side; by default they run one by one.
+    of the foreign-key graph side by side; by default they run one by one.
     """
     present = {n: c for n, c in contracts.items() if n in tables}
     parents, clean, rejects = {}, {}, []

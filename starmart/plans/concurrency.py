@@ -2,7 +2,7 @@
 
 Spark schedules jobs from several threads of one session concurrently, so
 writes that do not depend on each other (the seven extract tables, the tables
-of one level of the reference graph) overlap instead of queueing, and small
+of one level of the foreign-key graph) overlap instead of queueing, and small
 jobs do not leave executors idle. Each task must write to its own folder.
 """
 

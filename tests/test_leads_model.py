@@ -1,4 +1,4 @@
-"""The lead conversion model, judged on held-out leads."""
+"""The lead conversion model, measured on held-out leads."""
 
 import math
 
