@@ -2,8 +2,8 @@
 
 Documents and benchmark items are cut into passages and weighted by TF-IDF over the
 benchmark's vocabulary; words outside it cannot make a document resemble an item. A
-randomised singular value decomposition of all document passages, summed up by the
-cluster, gives a latent space. Passages near an item by cosine are candidates, and the
+randomised singular value decomposition of all passages that share telling words with
+an item, summed up by the cluster, gives a latent space. Passages near an item by cosine are candidates, and the
 longest common subsequence of words plus a check of the item's answer decide.
 """
 
@@ -20,26 +20,30 @@ from starmart.llm.shared import read_texts, small_side, stored
 from starmart.llm.words import hash_words, text_slices
 
 STREAM = "doc_id long, positions array<int>, terms array<int>"
+PASSAGES = "doc_id long, first int, positions array<int>, terms array<int>"
 HITS = "doc_id long, item_id long, first_word int, similarity double, overlap double, has_answer boolean"
 
 
 @dataclass(frozen=True)
 class Retrieval:
-    """Passage sizes in words, the latent rank and the thresholds of a leak.
+    """Passage sizes in words and the thresholds of a leak.
 
+    A candidate has a latent cosine of ``cosine`` with the item and holds ``coverage`` of
+    the item's own latent weight, so that one shared rare word is not enough.
     A leak shares at least ``overlap`` of an item's words in order, or at least
     ``paraphrase`` of them and all of its answer, the last ``answer`` words.
     """
 
     passage: int = 64
     stride: int = 32
-    rank: int = 96
+    spare_rank: int = 16
     cosine: float = 0.4
+    coverage: float = 0.4
     overlap: float = 0.75
     paraphrase: float = 0.6
     answer: int = 6
     least_words: int = 8
-    block_chars: int = 8_000_000
+    block_chars: int = 100_000
     seed: int = 5
 
 
@@ -89,7 +93,7 @@ def _streams(docs: DataFrame, items: Items) -> DataFrame:
 
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, position, term) of all vocabulary words of a batch."""
-    positions, terms = batch.column(1), batch.column(2)
+    positions, terms = (batch.column(batch.schema.get_field_index(c)) for c in ("positions", "terms"))
     owner = np.repeat(np.arange(len(batch)), np.diff(positions.offsets.to_numpy()))
     return owner, positions.flatten().to_numpy(), terms.flatten().to_numpy()
 
@@ -100,76 +104,127 @@ def _slices(batches, rows: int = 500):
             yield batch.slice(first, rows)
 
 
-def _summed(streams: DataFrame, partial, width: int, size: int) -> np.ndarray:
-    """Sum over the cluster of the (size x width) matrix that ``partial`` gives per task."""
+def _summed(rows: DataFrame, partial, width: int, size: int, whole: bool = False) -> np.ndarray:
+    """Sum over the cluster of the (size x width) matrix that ``partial`` gives per task.
+
+    ``partial`` gets batches when ``whole``, and else their flat words.
+    """
 
     def run(batches):
         total = np.zeros((size, width))
         for batch in _slices(batches):
-            partial(total, *_flat(batch))
+            partial(total, batch) if whole else partial(total, *_flat(batch))
         used = np.flatnonzero(np.any(total != 0, axis=1))
-        rows = pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1) * width, pa.int32()),
-                                        pa.array(total[used].ravel()))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), rows], names=["row", "cells"])
+        values = pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1) * width, pa.int32()),
+                                          pa.array(total[used].ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), values], names=["row", "cells"])
 
     cells = [F.sum(F.col("cells")[i]).alias(f"c{i}") for i in range(width)]
-    found = streams.mapInArrow(run, "row int, cells array<double>").groupBy("row").agg(*cells).toPandas()
+    found = rows.mapInArrow(run, "row int, cells array<double>").groupBy("row").agg(*cells).toPandas()
     matrix = np.zeros((size, width))
     matrix[found["row"].to_numpy()] = found.drop(columns="row").to_numpy()
     return matrix
 
 
-def _embed(passage: np.ndarray, term: np.ndarray, idf: np.ndarray, basis: np.ndarray):
-    """Distinct passages and the sum of their terms' weighted rows of ``basis``."""
-    order = np.argsort(passage, kind="stable")
-    passage, term = passage[order], term[order]
-    starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]][:len(passage)])
-    if not len(starts):
-        return starts, np.zeros((0, basis.shape[1])), passage, term
-    return passage[starts], np.add.reduceat(basis[term] * idf[term, None], starts), passage, term
+def word_weights(streams: DataFrame, n_docs: int, items: Items) -> np.ndarray:
+    """Inverse document frequencies over all documents; common words weigh nothing."""
+    size = len(items.vocabulary)
+
+    def frequency(total, owner, position, term):
+        total[:, 0] += np.bincount(np.unique(owner * size + term) % size, minlength=size)
+
+    df = _summed(streams, frequency, 1, size)[:, 0]
+    return np.maximum(0, np.log((1 + n_docs) / (1 + df)) - 2).astype(np.float32)
+
+
+def _passages(streams: DataFrame, items: Items, idf: np.ndarray, how: Retrieval) -> DataFrame:
+    """Every passage that shares enough telling words with one item, and its surroundings.
+
+    Passages overlap by half. An item asks for ``coverage`` of its telling words and for
+    two at least (one, if it has no more), which any leak found later holds.
+    """
+    telling = [np.unique(t[idf[t] > 0]) for t in items.terms]
+    need = np.array([min(len(t), max(2, int(how.coverage * len(t)))) or 1 for t in telling])
+    item_of = np.repeat(np.arange(len(telling)), [len(t) for t in telling])
+    by_term = np.argsort(np.concatenate(telling), kind="stable")
+    item_of, term_of = item_of[by_term], np.concatenate(telling)[by_term]
+    begin = np.searchsorted(term_of, np.arange(len(idf) + 1))
+    many = len(telling)
+
+    def block(batches):
+        for batch in _slices(batches):
+            owner, position, term = _flat(batch)
+            known = np.flatnonzero(np.diff(begin)[term] > 0)
+            window = owner[known] * (1 << 24) + position[known] // how.stride
+            counts = np.diff(begin)[term[known]]
+            offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            item = item_of[np.repeat(begin[term[known]], counts) + offset]
+            window = np.repeat(window, counts)
+            pairs, shared = np.unique(np.concatenate([window * many + item, (window - 1) * many + item]), return_counts=True)
+            chosen = np.unique(pairs[shared >= need[pairs % many]] // many)
+            bounds = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(batch)))]
+            rows = []
+            for key in chosen.tolist():
+                # The window before a document's first belongs to the previous owner's numbers.
+                doc, first = divmod(key + 1, 1 << 24)
+                first = (first - 1) * how.stride
+                part = slice(bounds[doc], bounds[doc + 1])
+                lo, hi = np.searchsorted(position[part], [first - how.stride, first + how.passage + how.stride])
+                rows.append((batch.column(0)[doc].as_py(), first, position[part][lo:hi], term[part][lo:hi]))
+            columns = list(zip(*rows)) or [()] * 4
+            kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             names=["doc_id", "first", "positions", "terms"])
+
+    return stored(streams.mapInArrow(block, PASSAGES), "passages")
+
 
+def _embed(batch: pa.RecordBatch, idf: np.ndarray, basis: np.ndarray, how: Retrieval):
+    """Per row of ``batch``, the weighted sum of its passage's rows of ``basis``; and the words."""
+    owner, position, term = _flat(batch)
+    at = position - batch.column(1).to_numpy()[owner]
+    inside = (at >= 0) & (at < how.passage) & (idf[term] > 0)
+    owner, term = owner[inside], term[inside]
+    rows = np.zeros((len(batch), basis.shape[1]), np.float32)
+    if len(owner):
+        starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        rows[owner[starts]] = np.add.reduceat(basis[term] * idf[term, None], starts)
+    return rows, owner, term
 
-def latent_space(streams: DataFrame, n_docs: int, items: Items, how: Retrieval) -> tuple[np.ndarray, np.ndarray]:
-    """Inverse document frequencies and the leading right singular vectors of all passages.
+
+def latent_space(passages: DataFrame, items: Items, idf: np.ndarray, how: Retrieval) -> np.ndarray:
+    """The leading right singular vectors of the passages and, with more weight, the items.
 
     The range of A'A is sampled with random vectors (A: passages by terms), made
     orthonormal, and rotated to singular vectors by the small matrix (AQ)'(AQ). Only
-    matrices of the vocabulary's size reach the driver.
+    matrices of the vocabulary's size reach the driver. The items' weight makes the
+    space hold their own words and not just what most passages have in common.
     """
     size = len(items.vocabulary)
-
-    def frequency(total, owner, position, term):
-        total[:, 0] += np.bincount(np.unique(owner * size + term) % size, minlength=size)
-
-    df = _summed(streams, frequency, 1, size)[:, 0]
-    # Words in more than a third of the documents carry no weight.
-    idf = np.maximum(0, np.log((1 + n_docs) / (1 + df)) - 1).astype(np.float32)
-    width = min(how.rank + 8, size)
+    width = min(len(items.ids) + how.spare_rank, size)
     random = np.random.default_rng(how.seed).normal(size=(size, width)).astype(np.float32)
 
-    def passages(owner, position, term, basis):
-        telling = idf[term] > 0
-        return _embed(owner[telling] * (1 << 32) + position[telling] // how.passage, term[telling], idf, basis)
-
-    def spread(total, owner, position, term):
-        distinct, rows, passage, term = passages(owner, position, term, random)
-        if len(distinct):
-            order = np.argsort(term, kind="stable")
-            back = rows[np.searchsorted(distinct, passage[order])] * idf[term[order], None]
+    def spread(total, batch):
+        rows, owner, term = _embed(batch, idf, random, how)
+        order = np.argsort(term, kind="stable")
+        if len(order):
             starts = np.flatnonzero(np.r_[True, np.diff(term[order]) != 0])
-            total[term[order][starts]] += np.add.reduceat(back, starts)
+            total[term[order][starts]] += np.add.reduceat(rows[owner[order]] * idf[term[order], None], starts)
 
-    sampled = _summed(streams, spread, width, size)
+    sampled = _summed(passages, spread, width, size, whole=True)
+    weight = 10 * max(1, passages.count()) / len(items.ids)
     for terms in items.terms:
-        np.add.at(sampled, terms, idf[terms, None] * (idf[terms] @ random[terms]))
+        np.add.at(sampled, terms, weight * idf[terms, None] * (idf[terms] @ random[terms]))
     basis = np.linalg.qr(sampled)[0].astype(np.float32)
 
-    def gram(total, owner, position, term):
-        rows = passages(owner, position, term, basis)[1]
+    def gram(total, batch):
+        rows = _embed(batch, idf, basis, how)[0]
         total += rows.T @ rows
 
-    values, vectors = np.linalg.eigh(_summed(streams, gram, basis.shape[1], basis.shape[1]))
-    return idf, basis @ vectors[:, np.argsort(-values)[:how.rank]].astype(np.float32)
+    square = _summed(passages, gram, basis.shape[1], basis.shape[1], whole=True)
+    rows = np.stack([idf[t] @ basis[t] for t in items.terms])
+    values, vectors = np.linalg.eigh(square + weight * rows.T @ rows)
+    return basis @ vectors[:, np.argsort(-values)[:len(items.ids) + how.spare_rank // 2]].astype(np.float32)
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -186,15 +241,15 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     return len(left) - row.bit_count()
 
 
-def _search(streams: DataFrame, items: Items, idf: np.ndarray, space: np.ndarray, how: Retrieval) -> DataFrame:
+def _search(passages: DataFrame, items: Items, idf: np.ndarray, space: np.ndarray, how: Retrieval) -> DataFrame:
     unit = lambda m: m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-9)
-    queries = unit(np.stack([idf[t] @ space[t] for t in items.terms])).astype(np.float32)
+    queries = np.stack([idf[t] @ space[t] for t in items.terms]).astype(np.float32)
+    weight = np.maximum(np.linalg.norm(queries, axis=1), 1e-9)
+    queries = unit(queries)
 
     def verify(item: np.ndarray, position: np.ndarray, term: np.ndarray, first: int):
         """Best share of the item's words, in order, in a stretch little longer than the item."""
         length = len(item)
-        lo, hi = np.searchsorted(position, [first - how.stride, first + how.passage + how.stride])
-        position, term = position[lo:hi], term[lo:hi]
         best = (0.0, False)
         step = max(4, length // 8)
         for start in range(first - how.stride, first + how.passage, step):
@@ -207,35 +262,29 @@ def _search(streams: DataFrame, items: Items, idf: np.ndarray, space: np.ndarray
 
     def run(batches):
         for batch in _slices(batches):
-            owner, position, term = _flat(batch)
-            telling = np.flatnonzero(idf[term] > 0)
-            window = position[telling] // how.stride
-            # Passages overlap by half, so a word belongs to the one it starts in and the one before.
-            key = np.concatenate([owner[telling] * (1 << 32) + window, (owner[telling] * (1 << 32) + window - 1)[window > 0]])
-            distinct, rows, _, _ = _embed(key, np.concatenate([term[telling], term[telling][window > 0]]), idf, space)
-            bounds = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(batch)))]
-            found: dict = {}
-            for start in range(0, len(distinct), 4096):
-                near = unit(rows[start:start + 4096]) @ queries.T
-                for p, q in zip(*np.nonzero(near >= how.cosine)):
-                    doc, first = divmod(int(distinct[start + p]), 1 << 32)
-                    part = slice(bounds[doc], bounds[doc + 1])
-                    share, answer = verify(items.terms[q], position[part], term[part], first * how.stride)
-                    if share >= how.overlap or (share >= how.paraphrase and answer):
-                        hit = (share, float(near[p, q]), first * how.stride, answer)
-                        found[doc, items.ids[q]] = max(hit, found.get((doc, items.ids[q]), hit))
-            ids = batch.column(0)
-            columns = list(zip(*[(ids[doc].as_py(), item, first, near, share, answer)
-                                 for (doc, item), (share, near, first, answer) in found.items()])) or [()] * 6
+            rows = _embed(batch, idf, space, how)[0]
+            inner = rows @ queries.T
+            near = inner / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+            hits = []
+            for p, q in zip(*np.nonzero((near >= how.cosine) & (inner >= how.coverage * weight))):
+                position, term = (batch.column(c)[p].values.to_numpy() for c in (2, 3))
+                first = batch.column(1)[p].as_py()
+                share, answer = verify(items.terms[q], position, term, first)
+                if share >= how.overlap or (share >= how.paraphrase and answer):
+                    hits.append((batch.column(0)[p].as_py(), items.ids[q], max(0, first), float(near[p, q]), share, answer))
+            columns = list(zip(*hits)) or [()] * 6
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=[c.split()[0] for c in HITS.split(", ")])
 
-    return streams.mapInArrow(run, HITS)
+    found = passages.mapInArrow(run, HITS)
+    best = F.max(F.struct("overlap", "similarity", "first_word", "has_answer")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", *[f"best.{c}" for c in ("first_word", "similarity", "overlap", "has_answer")])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval()) -> DataFrame:
-    """Benchmark items in documents: one row per document row and item that leaked into it.
+    """Benchmark items in documents: one row per document and item that leaked into it.
 
     ``docs`` holds doc_id and text, ``benchmark`` item_id and text. ``overlap`` is the
     share of the item's words found in order, ``similarity`` the latent cosine and
@@ -251,8 +300,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval
         items = _items(rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect(), how)
         if items.ids:
             streams = _streams(docs, items)
-            idf, space = latent_space(streams, n_docs, items, how)
-            result = result.unionByName(stored(_search(streams, items, idf, space, how), "leaks"))
+            idf = word_weights(streams, n_docs, items)
+            passages = _passages(streams, items, idf, how)
+            space = latent_space(passages, items, idf, how)
+            result = result.unionByName(stored(_search(passages, items, idf, space, how), "leaks"))
     return result
 
 
