@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
-from starmart.operators import warehouse as wh
 from starmart.operators.relational import top_k
 from starmart.plans.web import located_hits
 from starmart.sources.tables import read_table
@@ -63,7 +62,8 @@ def top_products_by_lines(items: DataFrame, k: int = 20) -> DataFrame:
 
 
 def run_approx_country_customers(spark: SparkSession, location: str) -> DataFrame:
-    hits = wh.distinct_hits(read_table(spark, location, "web_hits").select("weblog_id", "client_ip", "customer_id"))
+    # A sketch counts a re-sent hit's customer once anyway, so copies may stay.
+    hits = read_table(spark, location, "web_hits").select("weblog_id", "client_ip", "customer_id")
     return approx_country_customers(located_hits(hits, read_table(spark, location, "ip_ranges")))
 
 

@@ -18,8 +18,10 @@ from starmart.plans.star_sql import STAR_CTES
 from starmart.sources.tables import read_table
 
 
-def _hits(spark: SparkSession, location: str) -> DataFrame:
-    return wh.distinct_hits(read_table(spark, location, "web_hits"))
+def _hits(spark: SparkSession, location: str, *columns: str) -> DataFrame:
+    """Distinct hits with their id and the named columns; only those are read and shuffled."""
+    hits = read_table(spark, location, "web_hits")
+    return wh.distinct_hits(hits.select("weblog_id", *columns) if columns else hits)
 
 
 def located_hits(hits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def located_hits(hits: DataFrame, ip_ranges: DataFrame) -> DataFrame:
 
 def located_hits_from(spark: SparkSession, location: str) -> DataFrame:
     """Distinct hits at ``location`` with customer and country."""
-    hits = _hits(spark, location).select("weblog_id", "client_ip", "customer_id")
+    hits = _hits(spark, location, "client_ip", "customer_id")
     return located_hits(hits, read_table(spark, location, "ip_ranges"))
 
 
@@ -59,7 +61,7 @@ def classify_devices(hits: DataFrame) -> DataFrame:
 
 
 def run_classify_devices(spark: SparkSession, location: str) -> DataFrame:
-    return classify_devices(_hits(spark, location))
+    return classify_devices(_hits(spark, location, "user_agent", "device_type"))
 
 
 def hits_by_device_type(hits: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def hits_by_device_type(hits: DataFrame) -> DataFrame:
 
 
 def run_hits_by_device_type(spark: SparkSession, location: str) -> DataFrame:
-    return hits_by_device_type(_hits(spark, location))
+    return hits_by_device_type(_hits(spark, location, "device_type", "customer_id"))
 
 
 def customer_hit_profile(hits: DataFrame) -> DataFrame:
@@ -84,7 +86,8 @@ def customer_hit_profile(hits: DataFrame) -> DataFrame:
 
 
 def run_customer_hit_profile(spark: SparkSession, location: str) -> DataFrame:
-    return customer_hit_profile(_hits(spark, location))
+    return customer_hit_profile(
+        _hits(spark, location, "customer_id", "log_time", "device_type", "username"))
 
 
 def hourly_traffic_by_device(hits: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def hourly_traffic_by_device(hits: DataFrame) -> DataFrame:
 
 
 def run_hourly_traffic_by_device(spark: SparkSession, location: str) -> DataFrame:
-    return hourly_traffic_by_device(_hits(spark, location))
+    return hourly_traffic_by_device(_hits(spark, location, "log_time", "user_agent", "customer_id"))
 
 
 def device_label_agreement(hits: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def device_label_agreement(hits: DataFrame) -> DataFrame:
 
 
 def run_device_label_agreement(spark: SparkSession, location: str) -> DataFrame:
-    return device_label_agreement(_hits(spark, location))
+    return device_label_agreement(_hits(spark, location, "device_type", "user_agent"))
 
 
 # --- The same results in SQL ----------------------------------------------------

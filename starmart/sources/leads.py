@@ -32,25 +32,27 @@ def parse_lead_lines(lines: DataFrame) -> DataFrame:
 
     Header lines (line_no 1) and empty lines are dropped; a NULL line_no
     means the line's position is unknown and the line is data. Rejected lines are
-    those without exactly ten fields, with a non-integer score, or with a
-    date that is not a real yyyy-MM-dd day.
+    those without exactly ten fields (lines of spaces too), with a score that is not
+    an integer or does not fit one of 32 bits, or with a date that is not a real
+    yyyy-MM-dd day.
     """
-    data = lines.where(F.coalesce(F.col("line_no") != 1, F.lit(True)) & (F.trim(F.col("line")) != ""))
+    data = lines.where(F.coalesce(F.col("line_no") != 1, F.lit(True)) & (F.col("line") != ""))
     well_formed = F.col("line").rlike(TEN_FIELDS)
     parts = F.split(F.col("line"), FIELD_SEPARATOR)
     fields = [F.when(well_formed, F.regexp_replace(parts[i], r'^"(.*)"$', "$1")).alias(name)
               for i, name in enumerate(LEAD_COLUMNS)]
     parsed = data.select("line_id", "sheet_name", "line", well_formed.alias("_ok"), *fields)
-    score_ok = (F.col("engagement_score_text") == "") | F.col("engagement_score_text").rlike(r"^[+-]?\d{1,9}$")
+    score_ok = (F.col("engagement_score_text") == "") | F.col("engagement_score_text").rlike(r"^[+-]?\d+$")
+    score = F.col("engagement_score_text").try_cast("int")
     day = F.when(F.col("contact_date_text").rlike(r"^\d{4}-\d{2}-\d{2}$"),
                  F.try_to_date("contact_date_text", "yyyy-MM-dd"))
     reason = (F.when(~F.col("_ok"), F.lit("field_count"))
               .when(~score_ok, F.lit("engagement_score"))
+              .when((F.col("engagement_score_text") != "") & score.isNull(), F.lit("engagement_score_range"))
               .when(day.isNull(), F.lit("contact_date")))
     return parsed.select(
         "*",
-        F.when(score_ok & (F.col("engagement_score_text") != ""),
-               F.col("engagement_score_text").try_cast("int")).alias("engagement_score"),
+        F.when(score_ok, score).alias("engagement_score"),
         day.alias("contact_date"),
         reason.alias("reason"),
     ).drop("_ok")
@@ -114,16 +116,17 @@ LEAD_FIELDS_SQL = f"""
 WITH raw AS (
   SELECT line_id, regexp_extract(line, '{_TEN_CAPTURES}', [{_NAMES}]) AS f
   FROM lead_lines
-  WHERE line_no <> 1 AND trim(line) <> '' AND regexp_full_match(line, '{_TEN_CAPTURES}')),
+  WHERE line_no <> 1 AND regexp_full_match(line, '{_TEN_CAPTURES}')),
 fields AS (
   SELECT line_id, {_UNQUOTE}
   FROM raw),
 valid AS (
-  SELECT *, CASE WHEN engagement_score_text <> '' THEN CAST(engagement_score_text AS INTEGER) END
+  SELECT *, CASE WHEN engagement_score_text <> '' THEN TRY_CAST(engagement_score_text AS INTEGER) END
               AS engagement_score,
          CAST(try_strptime(contact_date_text, '%Y-%m-%d') AS DATE) AS contact_date
   FROM fields
-  WHERE (engagement_score_text = '' OR regexp_full_match(engagement_score_text, '[+-]?[0-9]{{1,9}}'))
+  WHERE (engagement_score_text = '' OR regexp_full_match(engagement_score_text, '[+-]?[0-9]+')
+         AND TRY_CAST(engagement_score_text AS INTEGER) IS NOT NULL)
     AND regexp_full_match(contact_date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
     AND try_strptime(contact_date_text, '%Y-%m-%d') IS NOT NULL),
 leads AS (

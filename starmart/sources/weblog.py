@@ -55,8 +55,10 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     offset_minutes = (F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
                       * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 4, 2).cast("int")))
     utc = F.timestamp_add("MINUTE", -F.coalesce(offset_minutes, F.lit(0)), local)
+    size = _dash_to_null(g["bytes"]).try_cast("long")
     reason = (F.when(~matched | text.isNull(), F.lit("unparseable"))
-              .when(local.isNull(), F.lit("invalid_time")))
+              .when(local.isNull(), F.lit("invalid_time"))
+              .when((g["bytes"] != "-") & size.isNull(), F.lit("invalid_bytes")))
     return staged.select(
         *lines.columns,
         g["client_ip"].alias("client_ip"),
@@ -65,7 +67,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
         g["method"].alias("method"),
         g["path"].alias("path"),
         g["status"].cast("int").alias("status"),
-        _dash_to_null(g["bytes"]).cast("long").alias("bytes"),
+        size.alias("bytes"),
         _dash_to_null(g["referrer"]).alias("referrer"),
         g["user_agent"].alias("user_agent"),
         device_class(g["user_agent"]).alias("device_class"),
@@ -131,11 +133,11 @@ SELECT line_id, g.client_ip AS client_ip, nullif(g.user, '-') AS username,
                  * (CAST(substr(g.zone, 2, 2) AS INTEGER) * 60 + CAST(substr(g.zone, 4, 2) AS INTEGER))
             END) AS TIMESTAMP) AS log_time,
        g.method AS method, g.path AS path, CAST(g.status AS INTEGER) AS status,
-       CAST(nullif(g.bytes, '-') AS BIGINT) AS bytes, nullif(g.referrer, '-') AS referrer,
+       TRY_CAST(nullif(g.bytes, '-') AS BIGINT) AS bytes, nullif(g.referrer, '-') AS referrer,
        g.user_agent AS user_agent,
        CASE WHEN contains(g.user_agent, 'iPad')
                  OR (contains(g.user_agent, 'Android') AND NOT contains(g.user_agent, 'Mobile')) THEN 'Tablet'
             WHEN contains(g.user_agent, 'iPhone') OR contains(g.user_agent, 'iPod')
                  OR contains(g.user_agent, 'Mobile') THEN 'Mobile'
             ELSE 'Desktop' END AS device_class
-FROM t WHERE local_time IS NOT NULL"""
+FROM t WHERE local_time IS NOT NULL AND (g.bytes = '-' OR TRY_CAST(g.bytes AS BIGINT) IS NOT NULL)"""

@@ -10,6 +10,7 @@ from starmart.operators import quality as q
 from starmart.operators.cascade import cascade_delete
 from starmart.operators.quarantine import quarantine
 from starmart.plans.quality_jobs import warehouse_integrity_check
+from starmart.sources import leads, weblog
 
 TS = dt.datetime(2024, 1, 1)
 
@@ -108,3 +109,18 @@ def test_warehouse_check_finds_wide_agents(spark):
     assert ("dim_device", "width:user_agent", "1") in found
     assert ("dim_device", "width:user_agent", "2") not in found
     assert ("dim_company", "not_null:company_name", "3") in found
+
+
+def test_extreme_numbers_and_blank_lines_become_rejects(spark):
+    # Made-up lines: scores that fit 32 bits and not, a line of spaces, a byte count beyond 64 bits.
+    lead = "id-{0},Ana,Paz,a@x.org,1,Acme,Referral,New,{1},2024-01-02"
+    lines = [(2, lead.format(1, "1000000000")), (3, lead.format(2, "0000000005")), (4, lead.format(3, "99999999999")),
+             (5, "   "), (6, "")]
+    parsed = leads.parse_lead_lines(spark.createDataFrame(
+        [(i, "s", i, text) for i, text in lines], "line_id long, sheet_name string, line_no int, line string"))
+    assert {r.line_id: (r.engagement_score, r.reason) for r in parsed.collect()} == {
+        2: (1000000000, None), 3: (5, None), 4: (None, "engagement_score_range"), 5: (None, "field_count")}
+    request = '1.2.3.4 - - [01/Jan/2024:00:00:00] "GET / HTTP/1.1" 200 {} "-" "x"'
+    rows = weblog.parse_access_log(spark.createDataFrame(
+        [(1, "f", request.format("9" * 30)), (2, "f", request.format(7))], "line_id long, file_name string, line string"))
+    assert {r.line_id: (r.bytes, r.reason) for r in rows.collect()} == {1: (None, "invalid_bytes"), 2: (7, None)}
