@@ -149,7 +149,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", rul
         if not scanner:
             scanner.append(SecretScanner(rules))
         found = [[{"kind": k, "start": a, "stop": b} for k, a, b in spans]
-                 for _, part in text_slices(texts, 1 << 22) for spans in scanner[0].spans(part)]
+                 for _, part in text_slices(texts, 1 << 20) for spans in scanner[0].spans(part)]
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])))
 
     return docs.withColumn(into, scan(F.col(text)))
@@ -168,7 +168,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         if not scanner:
             scanner.append(SecretScanner())
         clean: list = []
-        for _, part in text_slices(texts, 1 << 22):
+        for _, part in text_slices(texts, 1 << 20):
             for i, spans in enumerate(scanner[0].spans(part)):
                 text, pieces, at = part[i].as_py(), [], 0
                 for _, start, stop in spans:

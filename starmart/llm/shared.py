@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.session import work_folder
 
 BROADCAST_ROWS = 200_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -31,4 +32,11 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table of long texts.
+
+    Lowers the session's default of 10,000 rows in an Arrow batch to 1,000: with texts of
+    several kilobytes, batches are what a Python worker's memory goes to.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")

@@ -50,7 +50,7 @@ class ToxicityModel:
     toxic: list[str]
     ordinary: list[str]
     weights: np.ndarray
-    max_known: int = 500_000
+    max_known: int = 200_000
     _pair: tuple | None = field(default=None, repr=False)
     _known: dict = field(default_factory=dict, repr=False)
 
