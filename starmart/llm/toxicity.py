@@ -169,17 +169,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int = 2000,
 
     ``labels`` holds doc_id and toxic. This bounds what the driver holds.
     """
-    texts, toxic = [], []
-    rows = (docs.select("doc_id", "text").where("text is not null")
-            .join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id"))
-    for kind in (0, 1):
-        order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")
-        few = (rows.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-               .withColumn("chars", F.sum(F.length("text")).over(order)).where(F.col("chars") <= max_chars))
-        found = [r.text for r in few.select("text").collect()]
-        texts += found
-        toxic += [bool(kind)] * len(found)
-    return texts, toxic
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct().orderBy(*order).limit(max_texts)
+              for kind in (0, 1)]
+    rows = docs.select("doc_id", "text").where("text is not null").join(
+        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")  # 2 * max_texts rows at most
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order, "text"))
+    found = rows.withColumn("chars", so_far).where(F.col("chars") <= max_chars).orderBy("toxic", *order, "text").collect()
+    return [r.text for r in found], [bool(r.toxic) for r in found]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
