@@ -1,60 +1,73 @@
-"""Keyed merges into Parquet tables without rewriting untouched rows.
+"""Keyed tables kept current by change sets.
 
-Tables that take merges are stored partitioned by a hash bucket of a key. A
-merge finds the buckets its changes touch, rebuilds only those buckets (their
-kept rows plus the new rows), and writes them with dynamic partition
-overwrite, so every other bucket's files stay as they are.
+A table is a folder of row sets, each written once and never changed:
+
+    sets/<id>    rows, with the marker ``_removed`` on keys that are gone
+    commits      (version, set_id, whole), one appended row per set
+
+A merge writes only its changed rows and removed keys. Readers take the newest whole
+set and let each later set replace the keys it names. A set counts once its row is in
+``commits``, so a merge that stops half way changes nothing and can be run again.
+``compact`` folds all sets into a new whole one. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+from starmart.sources.sinks import read_or_empty
+
+COMMITS = "version long, set_id string, whole boolean"
 
 
-def bucket_of(col, buckets: int) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def _live_sets(spark: SparkSession, path: str) -> list:
+    """Commits from the newest whole set on; compacting keeps them few."""
+    commits = read_or_empty(spark, f"{path}/commits", COMMITS)
+    base = commits.where("whole").agg(F.max("version")).first()[0]
+    return [] if base is None else commits.where(F.col("version") >= base).orderBy("version").collect()
 
 
-def write_bucketed(df: DataFrame, path: str, bucket_by: str, buckets: int) -> None:
-    """(Re)write a whole table, partitioned by the hash bucket of ``bucket_by``."""
-    df.withColumn(BUCKET, bucket_of(bucket_by, buckets)).write.mode("overwrite") \
-        .partitionBy(BUCKET).parquet(path)
+def _commit(rows: DataFrame, path: str, whole: bool) -> None:
+    spark, set_id = rows.sparkSession, uuid.uuid4().hex
+    live = _live_sets(spark, path)
+    version = live[-1].version + 1 if live else 0
+    rows.withColumn("_version", F.lit(version).cast("long")).write.parquet(f"{path}/sets/{set_id}")
+    spark.createDataFrame([(version, set_id, whole)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def write_keyed(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole content of the table."""
+    _commit(rows.withColumn("_removed", F.lit(False)), path, whole=True)
 
 
-def merge_bucketed(spark: SparkSession, path: str, upserts: DataFrame, remove_keys: DataFrame,
-                   key: str, bucket_by: str, buckets: int) -> None:
-    """Replace rows by ``key``: drop ``remove_keys`` and the keys of ``upserts``, add ``upserts``.
+def merge_keyed(path: str, upserts: DataFrame, removed: DataFrame, key: str) -> None:
+    """Replace the rows of the keys in ``upserts`` and drop those of the keys in ``removed``.
 
-    Only buckets holding a removed row or receiving a new row are rewritten.
-    The rebuilt buckets are checkpointed before the write, because the write
-    replaces the very files they were read from.
+    A key in both is replaced.
     """
-    current = spark.read.parquet(path)
-    gone = reduce(lambda a, b: a.unionByName(b),
-                  [remove_keys.select(key), upserts.select(key)]).distinct()
-    stale = current.join(gone, key, "left_semi")
-    touched = (stale.select(BUCKET)
-               .unionByName(upserts.select(bucket_of(bucket_by, buckets).alias(BUCKET)))
-               .distinct())
-    # touched holds at most ``buckets`` rows, a fixed bound, so it is broadcast.
-    kept = (current.join(F.broadcast(touched), BUCKET, "left_semi")
-            .join(gone, key, "left_anti"))
-    fresh = upserts.withColumn(BUCKET, bucket_of(bucket_by, buckets)).select(*current.columns)
-    rebuilt = kept.unionByName(fresh).checkpoint(eager=True)
-    rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BUCKET).parquet(path)
-
-
-def upsert_latest(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows of ``current`` not replaced by ``changes``, plus ``changes`` (a plain keyed upsert)."""
-    return current.join(changes.select(key), key, "left_anti").unionByName(changes)
+    gone = removed.select(key).distinct().withColumn("_removed", F.lit(True))
+    changes = upserts.withColumn("_removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+    _commit(changes, path, whole=False)
+
+
+def read_keyed(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The table's current rows. Rows whose key is null are never replaced."""
+    live = _live_sets(spark, path)
+    if not live:
+        raise RuntimeError(f"no committed rows under {path}")
+    rows = spark.read.parquet(f"{path}/sets/{live[0].set_id}")
+    if len(live) > 1:
+        changes = spark.read.schema(rows.schema).parquet(*[f"{path}/sets/{s.set_id}" for s in live[1:]])
+        newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
+        rows = (rows.join(newest, key, "left_anti")
+                .unionByName(changes.join(newest.where(F.col(key).isNotNull()), [key, "_version"], "left_semi"))
+                .unionByName(changes.where(F.col(key).isNull())))
+    return rows.where("not _removed").drop("_removed", "_version")
+
+
+def compact(spark: SparkSession, path: str, key: str) -> None:
+    """Fold all change sets into one whole set, so that reading needs no join."""
+    write_keyed(read_keyed(spark, path, key), path)

@@ -73,23 +73,33 @@ def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
                     "product_id", "quantity", "price"))
 
 
-def _fact_columns(lines: DataFrame, dates: DataFrame, with_item: bool) -> DataFrame:
-    dated = (lines.where(F.col("order_date").isNotNull())
-             .join(F.broadcast(dates.select("date", "date_id")),
-                   F.to_date(lines["order_date"]) == F.col("date")))
+def _fact_columns(lines: DataFrame, with_item: bool) -> DataFrame:
+    """Fact columns of the dated lines, without the day's key."""
     cols = (["order_item_id"] if with_item else []) + [
-        "order_id", "company_id", "customer_id", "product_id", "date_id",
+        "order_id", "company_id", "customer_id", "product_id",
         F.lit(None).cast("long").alias("device_id"),
         "quantity",
         line_total("quantity", "price").alias("total_amount"),
         day_start("order_date").alias("order_timestamp"),
     ]
-    return dated.select(*cols)
+    return lines.where(F.col("order_date").isNotNull()).select(*cols)
+
+
+def attach_date_ids(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """``fact`` with the date_id of each row's day, placed before device_id."""
+    at = fact.columns.index("device_id")
+    dated = fact.join(F.broadcast(dates.select("date", "date_id")), F.to_date("order_timestamp") == F.col("date"))
+    return dated.select(*fact.columns[:at], "date_id", *fact.columns[at:])
+
+
+def undated_order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The line-grain order fact before its days are numbered."""
+    return _fact_columns(order_lines(items, orders), with_item=True)
 
 
 def fact_order_lines(items: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Line-grain order fact: every item of a dated order, with its line total."""
-    return _fact_columns(order_lines(items, orders), dates, with_item=True)
+    return attach_date_ids(undated_order_lines(items, orders), dates)
 
 
 def fact_orders(items: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def fact_orders(items: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFr
     first = keep_first(items.where(F.col("order_id").isNotNull())
                        .select("order_item_id", "order_id", "product_id", "quantity", "price"),
                        "order_id", "order_item_id")
-    return _fact_columns(order_lines(first, orders), dates, with_item=False)
+    return attach_date_ids(_fact_columns(order_lines(first, orders), with_item=False), dates)
 
 
 # --- Web hits, devices --------------------------------------------------------

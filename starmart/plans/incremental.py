@@ -13,12 +13,9 @@ from pyspark.sql import types as T
 
 from starmart.contracts import Contract
 from starmart.operators import warehouse as wh
-from starmart.operators.merge import merge_bucketed, read_bucketed, write_bucketed
+from starmart.operators.merge import merge_keyed, read_keyed, write_keyed
 from starmart.sources.sinks import read_or_empty
 
-FACT_BUCKETS = 64  # hash buckets of order_id in a merged line fact
-CUSTOMER_BUCKETS = 16
-
 
 def changed_since(df: DataFrame, since) -> Column:
     """Rows created or updated at or after ``since``, or with a missing audit time."""
@@ -29,49 +26,47 @@ def changed_since(df: DataFrame, since) -> Column:
 
 # --- Line-grain order fact -----------------------------------------------------------
 
-def load_fact_lines(items: DataFrame, orders: DataFrame, dates: DataFrame, path: str,
-                    buckets: int = FACT_BUCKETS) -> None:
-    """Write the line fact, bucketed by order_id so an order's lines share a bucket."""
-    write_bucketed(wh.fact_order_lines(items, orders, dates), path, "order_id", buckets)
+def load_fact_lines(items: DataFrame, orders: DataFrame, path: str) -> None:
+    """Store the line fact. Days get their keys on reading, as later orders renumber them."""
+    write_keyed(wh.undated_order_lines(items, orders), path)
+
+
+def read_fact_lines(spark: SparkSession, path: str, dates: DataFrame) -> DataFrame:
+    """The stored line fact with the keys that ``dates`` gives its days now."""
+    return wh.attach_date_ids(read_keyed(spark, path, "order_item_id"), dates)
 
 
-def merge_fact_lines(spark: SparkSession, path: str, items: DataFrame, orders: DataFrame,
-                     dates: DataFrame, since, buckets: int = FACT_BUCKETS) -> DataFrame:
+def merge_fact_lines(spark: SparkSession, path: str, items: DataFrame, orders: DataFrame, since) -> None:
     """Bring the stored line fact up to date with the source rows changed since ``since``.
 
     Every order touched by a changed order row or a changed item row has its
     lines rebuilt from the current source, and lines of changed items are
     replaced wherever they were stored (an item may have moved to another
     order). Lines whose order lost its date, or vanished, are removed.
-    Returns the merged fact.
     """
     changed_orders = orders.where(changed_since(orders, since)).select("order_id")
     changed_items = items.where(changed_since(items, since)).select("order_item_id", "order_id")
     touched_orders = (changed_orders.unionByName(changed_items.select("order_id"))
                       .where(F.col("order_id").isNotNull()).distinct())
-    current = read_bucketed(spark, path)
+    current = read_keyed(spark, path, "order_item_id").select("order_item_id", "order_id")
     stale = (current.join(touched_orders, "order_id", "left_semi").select("order_item_id")
-             .unionByName(current.join(changed_items.select("order_item_id"), "order_item_id", "left_semi")
-                          .select("order_item_id")))
-    fresh = wh.fact_order_lines(items.join(touched_orders, "order_id", "left_semi"),
-                                orders.join(touched_orders, "order_id", "left_semi"), dates)
-    merge_bucketed(spark, path, fresh, stale, "order_item_id", "order_id", buckets)
-    return read_bucketed(spark, path)
+             .unionByName(current.join(changed_items, "order_item_id", "left_semi").select("order_item_id")))
+    fresh = wh.undated_order_lines(items.join(touched_orders, "order_id", "left_semi"),
+                                   orders.join(touched_orders, "order_id", "left_semi"))
+    merge_keyed(path, fresh, stale, "order_item_id")
 
 
 # --- Customer dimension ------------------------------------------------------------
 
-def load_customers(customers: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> None:
-    write_bucketed(wh.dim_customer(customers), path, "customer_id", buckets)
+def load_customers(customers: DataFrame, path: str) -> None:
+    write_keyed(wh.dim_customer(customers), path)
 
 
-def upsert_customers(spark: SparkSession, path: str, customers: DataFrame, since,
-                     buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+def upsert_customers(spark: SparkSession, path: str, customers: DataFrame, since) -> DataFrame:
     """Insert or replace, by customer_id, every customer changed since ``since``."""
     changes = wh.dim_customer(customers.where(changed_since(customers, since)))
-    no_removals = changes.select("customer_id").limit(0)
-    merge_bucketed(spark, path, changes, no_removals, "customer_id", "customer_id", buckets)
-    return read_bucketed(spark, path)
+    merge_keyed(path, changes, changes.select("customer_id").limit(0), "customer_id")
+    return read_keyed(spark, path, "customer_id")
 
 
 # --- Raw hit appends ---------------------------------------------------------------
