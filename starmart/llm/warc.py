@@ -25,6 +25,8 @@ from starmart.session import work_folder
 
 LEAST_SHARED = 1000
 SHARD_BYTES = 16 << 20
+TASK_BYTES = 128 << 20
+CHUNK = 1 << 16
 # Every record carries this date unless the caller names the crawl's own, so that reruns agree.
 CRAWL_DATE = "2024-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -104,7 +106,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
         shards = _Shards(folder, TaskContext.get().partitionId(), shard_bytes)
         last, copy, keeper, noted = None, 0, None, False
         for batch in batches:
-            for page_id, url, payload, digest, own_keeper in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in zip(*batch.columns):
+                page_id, url, payload, digest, own_keeper = (value.as_py() for value in row)
                 if (page_id, digest) != last:
                     last, copy, keeper, noted = (page_id, digest), 0, None, False
                 if payload is None:
@@ -124,12 +127,18 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
-def _members(data: bytes):
-    """The decompressed members of a gzip file, one at a time."""
+def _members(stream):
+    """The decompressed members of a gzip stream, one at a time."""
+    unzip, parts, data = zlib.decompressobj(31), [], stream.read(CHUNK)
     while data:
-        unzip = zlib.decompressobj(31)
-        yield unzip.decompress(data)
+        parts.append(unzip.decompress(data))
         data = unzip.unused_data
+        if unzip.eof:
+            yield b"".join(parts)
+            unzip, parts = zlib.decompressobj(31), []
+        data = data or stream.read(CHUNK)
+    if parts:
+        raise ValueError("archive ends within a record")
 
 
 def parse_record(record: bytes) -> tuple:
@@ -155,25 +164,28 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     The payload of a revisit is null; its size and digest are those of the full payload.
     """
-    listed = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
-             .select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").join(listed, "file"))
+    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
+    count, size = manifest.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    # A list of names is small whatever the archives hold, so the number of tasks follows their bytes.
+    tasks = max(1, min(count, 4 * spark.sparkContext.defaultParallelism), size // TASK_BYTES)
     names = [c.split()[0] for c in RECORD.split(", ")]
 
     def parse(frames):
+        files, base = fs.FileSystem.from_uri(folder)
         for frame in frames:
-            for content in frame["content"]:
-                rows, size = [], 0
-                for member in _members(bytes(content)):
-                    rows.append(parse_record(member))
-                    size += len(member)
-                    if size > 4 << 20:
-                        yield pd.DataFrame(rows, columns=names, dtype=object)
-                        rows, size = [], 0
+            for name in frame["file"]:
+                rows, held = [], 0
+                with files.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                    for member in _members(stream):
+                        rows.append(parse_record(member))
+                        held += len(member)
+                        if held > 4 << 20:
+                            yield pd.DataFrame(rows, columns=names, dtype=object)
+                            rows, held = [], 0
                 if rows:
                     yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    return files.select("content").mapInPandas(parse, RECORD)
+    return manifest.select("file").repartition(tasks).mapInPandas(parse, RECORD)
 
 
 def run_archive_round_trip(spark: SparkSession, location: str) -> DataFrame:
