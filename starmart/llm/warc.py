@@ -13,7 +13,6 @@ import re
 import uuid
 import zlib
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -159,6 +158,13 @@ def parse_record(record: bytes) -> tuple:
             None if response else page("WARC-Refers-To"), size, digest, payload if response else None)
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    fields = [c.split() for c in RECORD.split(", ")]
+    columns = [pa.array(values, kinds[kind]) for values, (_, kind) in zip(zip(*rows), fields)]
+    return pa.RecordBatch.from_arrays(columns, names=[name for name, _ in fields])
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the shards listed in the manifest, checked against its digests.
 
@@ -168,24 +174,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     count, size = manifest.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     # A list of names is small whatever the archives hold, so the number of tasks follows their bytes.
     tasks = max(1, min(count, 4 * spark.sparkContext.defaultParallelism), size // TASK_BYTES)
-    names = [c.split()[0] for c in RECORD.split(", ")]
 
-    def parse(frames):
+    def parse(batches):
         files, base = fs.FileSystem.from_uri(folder)
-        for frame in frames:
-            for name in frame["file"]:
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
                 rows, held = [], 0
                 with files.open_input_stream(f"{base}/{name}", compression=None) as stream:
                     for member in _members(stream):
                         rows.append(parse_record(member))
                         held += len(member)
                         if held > 4 << 20:
-                            yield pd.DataFrame(rows, columns=names, dtype=object)
+                            yield _batch(rows)
                             rows, held = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=names, dtype=object)
+                    yield _batch(rows)
 
-    return manifest.select("file").repartition(tasks).mapInPandas(parse, RECORD)
+    return manifest.select("file").repartition(tasks).mapInArrow(parse, RECORD)
 
 
 def run_archive_round_trip(spark: SparkSession, location: str) -> DataFrame:
