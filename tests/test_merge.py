@@ -1,7 +1,6 @@
 """Keyed tables after merges, against the rows they should hold."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 from starmart.operators import merge
@@ -21,14 +20,13 @@ def test_merges_replace_remove_and_compact(spark, tmp_path):
     frame = lambda rows: spark.createDataFrame(rows, schema)
     rows = lambda: sorted(map(tuple, merge.read_keyed(spark, path, "k").collect()), key=str)
     merge.write_keyed(frame([(1, "a"), (2, "b"), (3, "c"), (None, "n")]), path)
-    files = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names}
+    stored = {f: f.stat().st_mtime_ns for f in (tmp_path / "t/sets").rglob("*") if f.is_file()}
     merge.merge_keyed(path, frame([(2, "B"), (4, "d"), (None, "m")]), frame([(1, ""), (2, ""), (9, "")]), "k")
     assert rows() == sorted([(2, "B"), (3, "c"), (4, "d"), (None, "n"), (None, "m")], key=str)
     merge.merge_keyed(path, frame([(1, "again")]), frame([(4, "")]), "k")
     expected = sorted([(1, "again"), (2, "B"), (3, "c"), (None, "n"), (None, "m")], key=str)
     assert rows() == expected
-    now = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names}
-    assert files.items() <= {f: t for f, t in now.items() if f in files}.items()
+    assert stored and all(f.stat().st_mtime_ns == time for f, time in stored.items())
     merge.compact(spark, path, "k")
     assert rows() == expected
 
