@@ -3,8 +3,9 @@
 Documents and benchmark items are cut into passages and weighted by TF-IDF over the
 benchmark's vocabulary; words outside it cannot make a document resemble an item. A
 randomised singular value decomposition of all passages that share telling words with
-an item, summed up by the cluster, gives a latent space. Passages near an item by cosine are candidates, and the
-longest common subsequence of words plus a check of the item's answer decide.
+an item, summed up by the cluster, gives a latent space. Passages that hold enough of an
+item there are candidates, and the longest common subsequence of words plus a check of the
+item's answer decide.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ HITS = "doc_id long, item_id long, first_word int, similarity double, overlap do
 class Retrieval:
     """Passage sizes in words and the thresholds of a leak.
 
-    A candidate has a latent cosine of ``cosine`` with the item and holds ``coverage`` of
-    the item's own latent weight, so that one shared rare word is not enough.
+    A candidate holds ``coverage`` of the item's own latent weight, so that one shared rare
+    word is not enough. What else it holds does not matter: rare words around a common item
+    would make it dissimilar.
     A leak shares at least ``overlap`` of an item's words in order, or at least
     ``paraphrase`` of them and all of its answer, the last ``answer`` words.
     """
@@ -37,7 +39,6 @@ class Retrieval:
     passage: int = 64
     stride: int = 32
     spare_rank: int = 16
-    cosine: float = 0.4
     coverage: float = 0.4
     overlap: float = 0.75
     paraphrase: float = 0.6
@@ -127,14 +128,24 @@ def _summed(rows: DataFrame, partial, width: int, size: int, whole: bool = False
 
 
 def word_weights(streams: DataFrame, n_docs: int, items: Items) -> np.ndarray:
-    """Inverse document frequencies over all documents; common words weigh nothing."""
+    """Inverse document frequencies over all documents; common words weigh little.
+
+    No weight is zero, so an item that very many documents hold can still be found.
+    """
     size = len(items.vocabulary)
 
     def frequency(total, owner, position, term):
         total[:, 0] += np.bincount(np.unique(owner * size + term) % size, minlength=size)
 
     df = _summed(streams, frequency, 1, size)[:, 0]
-    return np.maximum(0, np.log((1 + n_docs) / (1 + df)) - 2).astype(np.float32)
+    return np.log1p(np.exp(-2) * (1 + n_docs) / (1 + df)).astype(np.float32)
+
+
+def _telling_words(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """An item's rarest words: half of them, and all that few documents hold."""
+    words = np.unique(terms)
+    words = words[np.argsort(-idf[words], kind="stable")]
+    return np.sort(words[:max(-(-len(words) // 2), np.count_nonzero(idf[words] > np.log(2)))])
 
 
 def _passages(streams: DataFrame, items: Items, idf: np.ndarray, how: Retrieval) -> DataFrame:
@@ -143,7 +154,7 @@ def _passages(streams: DataFrame, items: Items, idf: np.ndarray, how: Retrieval)
     Passages overlap by half. An item asks for ``coverage`` of its telling words and for
     two at least (one, if it has no more), which any leak found later holds.
     """
-    telling = [np.unique(t[idf[t] > 0]) for t in items.terms]
+    telling = [_telling_words(t, idf) for t in items.terms]
     need = np.array([min(len(t), max(2, int(how.coverage * len(t)))) or 1 for t in telling])
     item_of = np.repeat(np.arange(len(telling)), [len(t) for t in telling])
     by_term = np.argsort(np.concatenate(telling), kind="stable")
@@ -183,7 +194,7 @@ def _embed(batch: pa.RecordBatch, idf: np.ndarray, basis: np.ndarray, how: Retri
     """Per row of ``batch``, the weighted sum of its passage's rows of ``basis``; and the words."""
     owner, position, term = _flat(batch)
     at = position - batch.column(1).to_numpy()[owner]
-    inside = (at >= 0) & (at < how.passage) & (idf[term] > 0)
+    inside = (at >= 0) & (at < how.passage)
     owner, term = owner[inside], term[inside]
     rows = np.zeros((len(batch), basis.shape[1]), np.float32)
     if len(owner):
@@ -197,8 +208,9 @@ def latent_space(passages: DataFrame, items: Items, idf: np.ndarray, how: Retrie
 
     The range of A'A is sampled with random vectors (A: passages by terms), made
     orthonormal, and rotated to singular vectors by the small matrix (AQ)'(AQ). Only
-    matrices of the vocabulary's size reach the driver. The items' weight makes the
-    space hold their own words and not just what most passages have in common.
+    matrices of the vocabulary's size reach the driver. The items' weight, equal for items
+    of rare and of common words, makes the space hold their own words and not just what
+    most passages have in common.
     """
     size = len(items.vocabulary)
     width = min(len(items.ids) + how.spare_rank, size)
@@ -212,8 +224,9 @@ def latent_space(passages: DataFrame, items: Items, idf: np.ndarray, how: Retrie
             total[term[order][starts]] += np.add.reduceat(rows[owner[order]] * idf[term[order], None], starts)
 
     sampled = _summed(passages, spread, width, size, whole=True)
-    weight = 10 * max(1, passages.count()) / len(items.ids)
-    for terms in items.terms:
+    norms = np.array([np.square(idf[t]).sum() for t in items.terms])
+    weights = 10 * max(1, passages.count()) / len(items.ids) * norms.max() / norms
+    for terms, weight in zip(items.terms, weights):
         np.add.at(sampled, terms, weight * idf[terms, None] * (idf[terms] @ random[terms]))
     basis = np.linalg.qr(sampled)[0].astype(np.float32)
 
@@ -223,7 +236,7 @@ def latent_space(passages: DataFrame, items: Items, idf: np.ndarray, how: Retrie
 
     square = _summed(passages, gram, basis.shape[1], basis.shape[1], whole=True)
     rows = np.stack([idf[t] @ basis[t] for t in items.terms])
-    values, vectors = np.linalg.eigh(square + weight * rows.T @ rows)
+    values, vectors = np.linalg.eigh(square + (weights[:, None] * rows).T @ rows)
     return basis @ vectors[:, np.argsort(-values)[:len(items.ids) + how.spare_rank // 2]].astype(np.float32)
 
 
@@ -266,7 +279,7 @@ def _search(passages: DataFrame, items: Items, idf: np.ndarray, space: np.ndarra
             inner = rows @ queries.T
             near = inner / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
             hits = []
-            for p, q in zip(*np.nonzero((near >= how.cosine) & (inner >= how.coverage * weight))):
+            for p, q in zip(*np.nonzero(inner >= how.coverage * weight)):
                 position, term = (batch.column(c)[p].values.to_numpy() for c in (2, 3))
                 first = batch.column(1)[p].as_py()
                 share, answer = verify(items.terms[q], position, term, first)
