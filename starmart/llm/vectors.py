@@ -2,7 +2,7 @@
 
 Vectors are scaled to length one, assigned to cells around centroids, and coded by the
 signs of their rotated difference from the centroid. From the packed bits and two
-correction scalars a cell's inner products with a query are estimated, with an error
+correction scalars every vector's inner product with a query is estimated, with an error
 bound; vectors whose bound can still reach the best few are ranked by exact cosine.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.shared import read_texts, stored
 
-CODES = "cell int, part int, id long, vector array<double>, code binary, distance double, agreement double"
+CODES = "cell int, id long, vector array<double>, code binary, distance double, agreement double"
+FOUND = "query_id long, id long, score double"
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,6 @@ class Index:
 
     rotation: np.ndarray
     centroids: np.ndarray
-    cell_rows: int
     error: float = 3.0
 
 
@@ -54,7 +54,7 @@ def fit_index(vectors: DataFrame, cell_rows: int = 4096, most_cells: int = 1024,
     few = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
     random = np.random.default_rng(seed)
     if not n:
-        return Index(np.eye(1), np.zeros((1, 1)), cell_rows)
+        return Index(np.eye(1), np.zeros((1, 1)))
     points = _unit(np.stack(few["vector"]))
     rotation = np.linalg.qr(random.normal(size=(points.shape[1],) * 2))[0]
     distinct = np.unique(points, axis=0)
@@ -64,7 +64,7 @@ def fit_index(vectors: DataFrame, cell_rows: int = 4096, most_cells: int = 1024,
         nearest = np.argmax(distinct @ centroids.T - 0.5 * (centroids**2).sum(1), axis=1)
         for cell in np.unique(nearest):
             centroids[cell] = distinct[nearest == cell].mean(0)
-    return Index(rotation, centroids, cell_rows)
+    return Index(rotation, centroids)
 
 
 def _code(unit: np.ndarray, cells: np.ndarray, index: Index):
@@ -77,8 +77,7 @@ def _code(unit: np.ndarray, cells: np.ndarray, index: Index):
 
 
 def encode_vectors(vectors: DataFrame, index: Index) -> DataFrame:
-    """Every vector with its cell, code and correction scalars; a cell is split into parts
-    of about ``cell_rows`` rows, so that no task holds a large cell whole."""
+    """Every vector with its cell, code and correction scalars."""
 
     def encode(batches):
         for batch in batches:
@@ -88,84 +87,91 @@ def encode_vectors(vectors: DataFrame, index: Index) -> DataFrame:
             cells = np.argmax(unit @ index.centroids.T - 0.5 * (index.centroids**2).sum(1), axis=1)
             code, distance, agreement = _code(unit, cells, index)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cells, pa.int32()), pa.array(np.zeros(len(batch)), pa.int32()), batch.column(0), batch.column(1),
+                [pa.array(cells, pa.int32()), batch.column(0), batch.column(1),
                  pa.array([c.tobytes() for c in code], pa.binary()), pa.array(distance), pa.array(agreement)],
                 names=[c.split()[0] for c in CODES.split(", ")])
 
-    coded = stored(vectors.mapInArrow(encode, CODES), "codes")
-    parts = coded.groupBy("cell").agg(F.ceil(F.count("*") / index.cell_rows).cast("int").alias("parts"))
-    split = coded.join(F.broadcast(parts), "cell")  # a row per centroid
-    return split.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-
-
-def _search_part(index: Index, k: int):
-    def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        columns = {"query_id": "int64", "id": "int64", "score": "float64"}
-        if rows.empty or asked.empty:
-            return pd.DataFrame(columns=list(columns)).astype(columns)
-        rows = rows.sort_values("id").drop_duplicates("id")
-        vectors = np.stack(rows["vector"])
-        # Only the k + 1 least ids of equal vectors can be among the nearest k of any query.
-        _, group = np.unique(vectors, axis=0, return_inverse=True)
-        keep = (pd.Series(group.ravel()).groupby(group.ravel()).cumcount() <= k).to_numpy()
-        rows, vectors = rows[keep], _unit(vectors[keep])
-        ids, width, centroid = rows["id"].to_numpy(), vectors.shape[1], index.centroids[int(rows["cell"].iloc[0])]
-        signs = np.unpackbits(np.stack([np.frombuffer(c, np.uint8) for c in rows["code"]]), axis=1, count=width)
-        signs = (signs * 2.0 - 1) / np.sqrt(width)
-        distance, agreement = rows["distance"].to_numpy(), rows["agreement"].to_numpy()
-        slack = index.error * np.sqrt(np.maximum(0, 1 - agreement**2)) / agreement / np.sqrt(max(1, width - 1))
-        found = []
-        for start in range(0, len(asked), 256):
-            some = asked.iloc[start:start + 256]
-            queries = _unit(np.stack(some["vector"]))
-            apart = queries - centroid
-            size = np.linalg.norm(apart, axis=1, keepdims=True)
+    return stored(vectors.mapInArrow(encode, CODES), "codes")
+
+
+def _best_of_task(index: Index, asked, k: int, probes: int | None):
+    """Map function: of the coded rows of a task, the ``k`` nearest to each query of a block."""
+
+    def search(batches):
+        query_ids, queries = asked.value
+        scores = np.full((len(queries), k), -np.inf)
+        ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+        lengths, turned = (index.centroids**2).sum(1), index.centroids @ index.rotation
+        for batch in (b.slice(first, 2048) for b in batches for first in range(0, len(b), 2048)):
+            rows = batch.to_pandas().sort_values("id")
+            vectors = np.stack(rows["vector"])
+            # Only the k + 1 least ids of equal vectors can be among the nearest k of any query.
+            _, group = np.unique(vectors, axis=0, return_inverse=True)
+            keep = (pd.Series(group.ravel()).groupby(group.ravel()).cumcount() <= k).to_numpy()
+            rows, vectors = rows[keep], _unit(vectors[keep])
+            own, cells, width = rows["id"].to_numpy(), rows["cell"].to_numpy(), vectors.shape[1]
+            signs = np.unpackbits(np.stack([np.frombuffer(c, np.uint8) for c in rows["code"]]), axis=1, count=width)
+            signs = (signs * 2.0 - 1) / np.sqrt(width)
+            distance, agreement = rows["distance"].to_numpy(), rows["agreement"].to_numpy()
+            slack = index.error * np.sqrt(np.maximum(0, 1 - agreement**2)) / agreement / np.sqrt(max(1, width - 1))
             # <o, q> = <c, q> + |o - c| <(o - c) / |o - c|, q - c> + <o - c, c>, and the last is exact from lengths.
-            along = (1 - distance**2 - centroid @ centroid) / 2
-            estimate = (queries @ centroid)[:, None] + along + distance * ((apart @ index.rotation) @ signs.T) / agreement
-            bound = distance * slack * size + 1e-9
-            own = some["id"].to_numpy()[:, None] == ids
-            low = np.where(own, -np.inf, estimate - bound)
-            cut = np.partition(low, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
-            q, o = np.nonzero((estimate + bound >= cut[:, None]) & ~own)
-            exact = np.einsum("ij,ij->i", queries[q], vectors[o])
-            best = pd.DataFrame({"query_id": some["id"].to_numpy()[q], "id": ids[o], "score": exact})
-            found.append(best.sort_values(["query_id", "score", "id"], ascending=[True, False, True])
-                         .groupby("query_id").head(k + 1))
-        return pd.concat(found).astype(columns)
+            fixed = (1 - distance**2 - lengths[cells]) / 2 - distance / agreement * (turned[cells] * signs).sum(1)
+            for start in range(0, len(queries), 256):
+                some = slice(start, start + 256)
+                unit = queries[some]
+                central = unit @ index.centroids.T
+                size = np.sqrt(np.maximum(0, 1 + lengths - 2 * central))
+                estimate = central[:, cells] + fixed + ((unit @ index.rotation) @ signs.T) * (distance / agreement)
+                bound = distance * slack * size[:, cells] + 1e-9
+                barred = query_ids[some, None] == own
+                if probes is not None:
+                    visited = np.zeros(central.shape, bool)
+                    np.put_along_axis(visited, np.argsort(0.5 * lengths - central, axis=1)[:, :probes], True, axis=1)
+                    barred |= ~visited[:, cells]
+                low = np.where(barred, -np.inf, estimate - bound)
+                cut = np.partition(low, max(0, len(own) - k), axis=1)[:, max(0, len(own) - k)]
+                cut = np.maximum(cut if len(own) >= k else -np.inf, scores[some, -1] - 1e-9)
+                q, o = np.nonzero((estimate + bound >= cut[:, None]) & ~barred)
+                # Equal vectors must tie exactly whatever the order of summation was.
+                exact = np.round(np.einsum("ij,ij->i", unit[q], vectors[o]), 14)
+                owner = np.r_[np.repeat(np.arange(len(unit)), k), q]
+                score, found = np.r_[scores[some].ravel(), exact], np.r_[ids[some].ravel(), own[o]]
+                order = np.lexsort((found, -score, owner))
+                best = order[np.searchsorted(owner[order], np.arange(len(unit)))[:, None] + np.arange(k)]
+                scores[some], ids[some] = score[best], found[best]
+        q, place = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[q, place]), pa.array(scores[q, place])],
+                                         names=["query_id", "id", "score"])
 
     return search
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, probes: int = 16, index: Index | None = None,
-            key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, probes: int | None = None, index: Index | None = None,
+            key: str = "vec_id", vector: str = "embedding", block_values: int = 1 << 22) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest found of each query by cosine.
 
-    Every usable row of ``vectors`` is indexed; a query visits its ``probes`` nearest
-    cells and never finds its own key. Ties go to the lesser key. Null, zero and
-    non-finite vectors take no part; a repeated row counts once.
+    Every usable row of ``vectors`` is indexed. A query is compared with the codes of all,
+    or of its ``probes`` nearest cells if given, and never finds its own key. Ties go to the
+    lesser key. Null, zero and non-finite vectors take no part; a repeated row counts once.
+    Queries are searched in blocks of about ``block_values`` numbers, which bounds what a
+    task holds whatever the number of queries.
     """
+    spark = vectors.sparkSession
     rows, asked = usable(vectors, key, vector), usable(queries, key, vector)
     index = index or fit_index(rows)
-    coded = stored(encode_vectors(rows, index), "index")
-
-    @F.arrow_udf("array<int>")
-    def cells(batch: pa.Array) -> pa.Array:
-        if not len(batch):
-            return pa.array([], pa.list_(pa.int32()))
-        unit = _unit(np.stack(batch.to_numpy(zero_copy_only=False)))
-        near = np.argsort(0.5 * (index.centroids**2).sum(1) - unit @ index.centroids.T, axis=1)[:, :probes]
-        return pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
-
-    parts = coded.select(F.col("cell").alias("to_cell"), F.col("part").alias("to_part")).distinct()
-    visits = (asked.dropDuplicates(["id"]).select("id", "vector", F.explode(cells("vector")).alias("to_cell"))
-              .join(parts, "to_cell"))
-    found = (coded.groupBy("cell", "part").cogroup(visits.groupBy("to_cell", "to_part"))
-             .applyInPandas(_search_part(index, k), "query_id long, id long, score double"))
-    # Equal vectors must tie exactly whatever the order of summation was.
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 14)), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "id", "score")
+    coded = encode_vectors(rows.dropDuplicates(["id"]), index)
+    asked = stored(asked.dropDuplicates(["id"]), "queries")
+    blocks = -(-asked.count() * index.centroids.shape[1] // block_values)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    result = spark.createDataFrame([], "query_id long, rank int, id long, score double")
+    for block in range(blocks):
+        some = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()
+        if len(some):
+            sent = spark.sparkContext.broadcast((some["id"].to_numpy(np.int64), _unit(np.stack(some["vector"]))))
+            found = coded.mapInArrow(_best_of_task(index, sent, k, probes), FOUND)
+            result = result.unionByName(stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                                               .select("query_id", "rank", "id", "score"), "nearest"))
+    return result
 
 
 def run_nearest_vectors(spark: SparkSession, location: str) -> DataFrame:

@@ -53,3 +53,14 @@ def test_vectors_that_take_no_part(spark):
     found = nearest(vectors, vectors.where("vec_id % 50 = 0")).collect()
     assert [(r.query_id, r["rank"], r.id, round(r.score, 9)) for r in found] == [(0, 1, 6, round(2**-0.5, 9))]
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_default_recall_on_vectors_without_clusters(spark):
+    random = np.random.default_rng(2)
+    rows = [(i, v, 0) for i, v in enumerate(random.normal(size=(6000, 32)).tolist())]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    index = fit_index(usable(vectors, "vec_id", "embedding"), cell_rows=50)
+    assert len(index.centroids) > 100
+    found = {(r.query_id, r.id) for r in nearest(vectors, vectors.where("vec_id % 50 = 0"), index=index).collect()}
+    wanted = {(q, i) for q, best in exact(rows, range(0, 6000, 50), 5).items() for i, _ in best}
+    assert len(found & wanted) >= 0.98 * len(wanted)
