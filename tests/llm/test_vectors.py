@@ -64,3 +64,11 @@ def test_default_recall_on_vectors_without_clusters(spark):
     found = {(r.query_id, r.id) for r in nearest(vectors, vectors.where("vec_id % 50 = 0"), index=index).collect()}
     wanted = {(q, i) for q, best in exact(rows, range(0, 6000, 50), 5).items() for i, _ in best}
     assert len(found & wanted) >= 0.98 * len(wanted)
+
+
+def test_queries_in_several_blocks_give_the_exact_answer(spark):
+    rows = made_up_vectors(700, 3)
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = nearest(vectors, vectors.where("vec_id % 50 = 0"), block_values=100).collect()
+    truth = exact(rows, range(0, 703, 50), 5)
+    assert {(r.query_id, r["rank"]): r.id for r in found} == {(q, i + 1): best[i][0] for q, best in truth.items() for i in range(5)}
