@@ -167,12 +167,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int = 2000,
                     max_chars: int = 12_000_000) -> tuple[list[str], list[bool]]:
     """Up to ``max_texts`` texts and ``max_chars`` characters of each class, chosen by hash.
 
-    ``labels`` holds doc_id and toxic. This bounds what the driver holds.
+    ``labels`` holds doc_id and toxic. This bounds what the driver holds. A text longer than
+    a twelfth of ``max_chars`` does not teach, as it would displace the others of its class.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").distinct().orderBy(*order).limit(max_texts)
               for kind in (0, 1)]
-    rows = docs.select("doc_id", "text").where("text is not null").join(
+    rows = docs.select("doc_id", "text").where(F.length("text") <= max_chars // 12).join(
         F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")  # 2 * max_texts rows at most
     so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order, "text"))
     found = rows.withColumn("chars", so_far).where(F.col("chars") <= max_chars).orderBy("toxic", *order, "text").collect()
