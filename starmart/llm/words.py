@@ -61,12 +61,13 @@ def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int
         first = last
 
 
-def hash_words(texts: pa.Array, with_words: bool = False) -> tuple:
+def hash_words(texts: pa.Array, with_words: bool = False, word_bytes: np.ndarray = _WORD, lower=pc.utf8_lower) -> tuple:
     """Hashes of all words in order, and where each text's words begin (n + 1 bounds).
 
-    ``with_words`` adds a function that gives the UTF-8 bytes of the i-th word.
+    ``with_words`` adds a function that gives the UTF-8 bytes of the i-th word. Which of
+    the 256 byte values make up words, and how texts are lower-cased, can be given.
     """
-    texts = pc.utf8_lower(texts.cast(pa.large_string()))
+    texts = lower(texts.cast(pa.large_string()))
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     if not size:
@@ -76,7 +77,7 @@ def hash_words(texts: pa.Array, with_words: bool = False) -> tuple:
     offsets = offsets - offsets[0]
     edges = offsets[offsets < size]
 
-    inside = _WORD[data]
+    inside = word_bytes[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[edges] = inside[edges]
