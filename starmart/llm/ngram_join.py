@@ -223,11 +223,30 @@ def _candidates(signed: DataFrame, how: Similarity) -> DataFrame:
                   .select("node", own.alias("own"),
                           F.slice("common", F.lit(1), F.greatest(F.lit(0), telling - own).cast("int"))["shingle"].alias("telling")),
                   "telling")
-    each = held.select("node", F.explode("telling").alias("shingle"))
-    first = each.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    pairs = each.join(first, "shingle").where("node <> first").select("node", "first").distinct()
-    return connected_classes(pairs, "node", "first", "blocks").join(held.select("node", "own"), "node").select(
-        "node", "own", F.col("root").alias("block"))
+    blocks = _sharing(held.select("node", F.explode("telling").alias("shingle")))
+    return blocks.join(held.select("node", "own"), "node").select("node", "own", "block")
+
+
+def _sharing(held: DataFrame) -> DataFrame:
+    """(node, block) of all nodes of ``held`` (node, shingle) that shared shingles connect.
+
+    Each round joins every class to the least one it shares a shingle with. That takes one
+    link a class, where listing all that share a shingle would grow with the crowds' squares.
+    """
+    blocks = None
+    while True:
+        ends = held.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+        held = stored(held.join(ends.drop("last"), "shingle"), "sharing")
+        nearest = held.groupBy("node").agg(F.min("first").alias("first")).where("node <> first")
+        joined = connected_classes(nearest, "node", "first", "blocks")
+        if blocks is None:
+            blocks = joined.withColumnRenamed("root", "block")
+        elif joined.isEmpty():
+            return blocks
+        else:
+            up = joined.select(F.col("node").alias("block"), "root")
+            blocks = stored(blocks.join(up, "block", "left").select("node", F.coalesce("root", "block").alias("block")), "blocks")
+        held = held.join(joined, "node", "left").select(F.coalesce("root", "node").alias("node"), "shingle").distinct()
 
 
 def _links_of_large(sets: DataFrame, sizes: DataFrame, how: Similarity) -> DataFrame:
@@ -284,10 +303,10 @@ def similar_components(docs: DataFrame, how: Similarity = Similarity(), key: str
     linked = connected_classes(links, "a", "b").select(F.col("node").alias("digest"), F.col("root").alias("joined"))
     member = (signed.select("key", "digest", "n").join(linked, "digest", "left")
               .select("key", "n", F.when(F.col("n") > 0, F.coalesce("joined", "digest")).alias("root")))
-    least = member.where("root is not null").groupBy("root").agg(F.min("key").alias("least"))
+    least = small_side(stored(member.where("root is not null").groupBy("root").agg(F.min("key").alias("least"), F.count("*").alias("members"))
+                              .where("members > 1").drop("members"), "least"))
     return member.join(least, "root", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"),
-        F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("least")).alias("component_id"))
+        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("least", "key").alias("component_id"))
 
 
 def run_similar_components(spark: SparkSession, location: str) -> DataFrame:
