@@ -99,11 +99,12 @@ class Words:
 
     def forget(self) -> None:
         self.code, self.groups = {}, []
-        self.facts = np.empty((0, 5), np.int64)  # tokens of each kind, links, first link, whether usable
+        # Tokens of each kind, links, first link, whether usable, whether empty or with outer white space.
+        self.facts = np.empty((0, 6), np.int64)
         self.links = np.empty(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        new = list(dict.fromkeys(w for w in words if w not in self.code))
+        new = list(set(words).difference(self.code))
         if not new:
             return
         a, b, faithful = self.pair.encode(new)
@@ -116,7 +117,8 @@ class Words:
         word_ends = np.r_[0, np.searchsorted(last_a, np.cumsum([len(ids) for ids in a]))]
         n_a, n_b = [len(ids) for ids in a], [len(ids) for ids in b]
         first = len(self.links) + word_ends[:-1]
-        self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, np.diff(word_ends), first, faithful], axis=1)])
+        outer = [w != w.strip() or not w for w in new]
+        self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, np.diff(word_ends), first, faithful, outer], axis=1)])
         self.links = np.concatenate([self.links, ids_a[last_a] << 32 | ids_b[last_b]])
         self.groups += ["".join(texts[i:j]) for i, j in zip(word_ends, word_ends[1:])]
         for word in new:
@@ -127,11 +129,15 @@ class Words:
         if len(self.code) > KNOWN_WORDS:
             self.forget()
         split = [t.split(" ") for t in texts]
-        for i, words in enumerate(split):
-            if "" in words or any(w[0].isspace() or w[-1].isspace() for w in words):
-                split[i] = _CUT.split(texts[i])
         self.learn(list(chain.from_iterable(split)))
-        return [np.fromiter(map(self.code.__getitem__, words), np.int64, len(words)) for words in split]
+        coded = lambda words: np.fromiter(map(self.code.__getitem__, words), np.int64, len(words))
+        codes = [coded(words) for words in split]
+        for i, own in enumerate(codes):
+            if self.facts[own, 5].any():  # some spaces stand beside others, where tokens may join them
+                words = _CUT.split(texts[i])
+                self.learn(words)
+                codes[i] = coded(words)
+        return codes
 
     def links_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Linked pairs of distinct words, and which of ``codes`` each belongs to."""
