@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
-
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row's place in the low 33 bits
+_SAMPLED = 32  # keys looked at for each range
 
 
 def _as_list(cols):
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def _range_of(key: Column, bounds: list, low: int = 0) -> Column:
+    """How many of the sorted ``bounds`` are at or below ``key``, by halving."""
+    if not bounds:
+        return F.lit(low)
+    middle = len(bounds) // 2
+    return (F.when(key < bounds[middle], _range_of(key, bounds[:middle], low))
+            .otherwise(_range_of(key, bounds[middle + 1:], low + middle + 1)))
+
+
 def surrogate_keys(df: DataFrame, name: str, order_by, bounded: bool = False,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Add dense keys 1..n in the order of ``order_by`` (which must be unique).
 
     ``bounded=True`` is for inputs with a small proven bound, such as calendar
     days: one ``row_number`` window over a single partition.
 
-    Otherwise the rows are range-partitioned and sorted on the key, and that
-    layout is checkpointed to the shared checkpoint folder, so every later read
-    sees the same partitions in the same order even after a lost executor.
-    Each row's key is then its position inside its partition plus the number of
-    rows in all earlier partitions. Only the per-partition counts (one row per
-    partition) are broadcast.
+    Otherwise the key space is cut into ranges of about equal size, at keys from a
+    small sample. A row's key is its number within its range plus the rows of all
+    earlier ranges, which are counted from the key columns alone. Ranges depend on
+    nothing but the key, so a task that runs again gives the same keys, and no copy of
+    the rows is stored. ``keys`` may give the same keys from a cheaper plan.
     """
     cols = _as_list(order_by)
     if bounded:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("long"))
 
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
-    pos = F.monotonically_increasing_id()
-    tagged = (ordered.withColumn("_sk_pos", pos)
-              .withColumn("_sk_part", F.shiftright("_sk_pos", _POSITION_BITS))
-              .withColumn("_sk_row", F.col("_sk_pos").bitwiseAND((1 << _POSITION_BITS) - 1)))
-    sizes = tagged.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
-    before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_sk_part", F.coalesce(F.sum("_sk_n").over(before), F.lit(0))
-                           .alias("_sk_offset"))
-    keyed = tagged.join(F.broadcast(offsets), "_sk_part")
-    return (keyed.withColumn(name, (F.col("_sk_offset") + F.col("_sk_row") + 1).cast("long"))
-            .drop("_sk_pos", "_sk_part", "_sk_row", "_sk_offset"))
+    keys = (df if keys is None else keys).select(*cols)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = keys.orderBy(F.xxhash64(*cols)).limit(_SAMPLED * n).orderBy(*cols).collect()
+    literal = lambda row: F.struct(*[F.lit(row[c]).cast(keys.schema[c].dataType).alias(c) for c in cols])
+    bounds = [literal(sample[i]) for i in range(_SAMPLED, len(sample), _SAMPLED)]
+    place = _range_of(F.struct(*cols), bounds)
+    before = Window.orderBy("_sk_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keys.groupBy(place.alias("_sk_range")).agg(F.count("*").alias("_sk_n"))
+               .select("_sk_range", F.coalesce(F.sum("_sk_n").over(before), F.lit(0)).alias("_sk_offset")))
+    within = F.row_number().over(Window.partitionBy("_sk_range").orderBy(*cols))
+    return (df.withColumn("_sk_range", place).withColumn("_sk_row", within)
+            .join(F.broadcast(offsets), "_sk_range")
+            .withColumn(name, (F.col("_sk_offset") + F.col("_sk_row")).cast("long"))
+            .drop("_sk_range", "_sk_row", "_sk_offset"))
 
 
 def keep_first(df: DataFrame, keys, order_by) -> DataFrame:

@@ -132,7 +132,16 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
 def device_keys(hits: DataFrame) -> DataFrame:
     """Each distinct hit with its device_id: hits numbered 1..n by weblog_id."""
     slim = distinct_hits(hits.select("weblog_id", "device_type", "user_agent", "customer_id"))
-    return surrogate_keys(slim, "device_id", "weblog_id")
+    return surrogate_keys(slim, "device_id", "weblog_id", keys=hits.select("weblog_id").distinct())
+
+
+def unnumbered_devices(hits: DataFrame) -> DataFrame:
+    """Each distinct hit with its weblog_id in place of a device number.
+
+    Enough, and cheaper, wherever devices are only matched and counted.
+    """
+    slim = distinct_hits(hits.select("weblog_id", "device_type", "customer_id"))
+    return slim.withColumn("device_id", F.col("weblog_id"))
 
 
 def dim_device(keyed_hits: DataFrame) -> DataFrame:

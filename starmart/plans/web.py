@@ -36,7 +36,7 @@ def located_hits_from(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_locate_ips(spark: SparkSession, location: str) -> DataFrame:
-    hits = _hits(spark, location)
+    hits = _hits(spark, location, "client_ip")
     return locate_ips(hits, read_table(spark, location, "ip_ranges"))
 
 

@@ -21,6 +21,13 @@ def test_dense_keys_on_text_and_empty_input(spark):
     assert surrogate_keys(df.limit(0), "key", "w").count() == 0
 
 
+def test_dense_keys_of_skewed_ids(spark):
+    values = [*range(3000), *(10**15 + 7 * i for i in range(500)), -(2**62), 2**62]
+    df = spark.createDataFrame([(v,) for v in values], "k long").repartition(5)
+    keyed = surrogate_keys(df, "key", "k", partitions=16)
+    assert {r.k: r.key for r in keyed.collect()} == {v: i for i, v in enumerate(sorted(values), 1)}
+
+
 def test_keep_first_takes_lowest(spark):
     rows = [(1, 5, "x"), (1, 3, "y"), (2, 9, "z"), (1, 4, "w"), (None, 1, "n"), (None, 2, "m")]
     df = spark.createDataFrame(rows, "g long, o long, v string")
