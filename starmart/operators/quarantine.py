@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,26 @@ def flagged_schema(contract: Contract) -> T.StructType:
         T.StructField("outcome", T.StringType())])
 
 
-def flag_rows(df: DataFrame, contract: Contract, parents: dict) -> DataFrame:
+def _repeats_marked(df: DataFrame, contract: Contract) -> DataFrame:
+    """``df`` with ``_repeat``: true for all but the first of several rows sharing a primary key.
+
+    The oldest row counts as the first. Keys hardly ever repeat, so they are counted alone,
+    and rows are ordered by key only if some do.
+    """
+    key = contract.key
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+    if repeated.isEmpty():
+        return df.withColumn("_repeat", F.lit(False))
+    age = [c for c in ("created_at", "updated_at") if c in df.columns]
+    order = Window.partitionBy(key).orderBy(*age, *[c for c in contract.column_names if c not in (key, *age)])
+    return df.withColumn("_repeat", F.col(key).isNotNull() & (F.row_number().over(order) > 1))
+
+
+def flag_rows(df: DataFrame, contract: Contract, parents: dict, among: DataFrame | None = None) -> DataFrame:
     """Every row of ``df`` with the sorted list of rules it breaks and its outcome.
 
+    Unique values are compared with those of ``among``, by default of ``df`` itself.
+
     ``parents`` maps a parent table name to its status table (key, rejected),
     one row per parent row. One left join per foreign key against that compact
     table tells both whether the parent exists (``references:COL``) and whether
@@ -33,8 +50,8 @@ def flag_rows(df: DataFrame, contract: Contract, parents: dict) -> DataFrame:
     lowest primary key of each value held more than once.
     """
     key = contract.key
-    rules = row_rule_columns(contract)
-    joined = df
+    joined = _repeats_marked(df, contract)
+    rules = [*row_rule_columns(contract), F.when(F.col("_repeat"), F.lit(f"unique:{key}"))]
     for i, ref in enumerate(contract.references):
         if ref.parent not in parents:
             continue
@@ -48,7 +65,7 @@ def flag_rows(df: DataFrame, contract: Contract, parents: dict) -> DataFrame:
         cols = list(cols)
         first = f"_u{i}_first"
         nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        firsts = (df.where(nonnull).groupBy(*cols)
+        firsts = ((df if among is None else among).where(nonnull).groupBy(*cols)
                   .agg(F.min(key).alias(first), F.count(F.lit(1)).alias("_n"))
                   .where("_n > 1").drop("_n"))
         renamed = firsts.select(*[F.col(c).alias(f"_u{i}_{c}") for c in cols], first)
@@ -62,6 +79,12 @@ def flag_rows(df: DataFrame, contract: Contract, parents: dict) -> DataFrame:
         F.when(F.size(reasons) > 0, F.lit("rejected")).otherwise(F.lit("clean")).alias("outcome"))
 
 
+def parent_status(flagged: DataFrame, contract: Contract) -> DataFrame:
+    """(key, rejected), one row per key: rejected when no row of that key is clean."""
+    return (flagged.groupBy(F.col(contract.key).alias("key"))
+            .agg(F.min(F.col("outcome") == "rejected").alias("rejected")))
+
+
 def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None, run_level=None) -> tuple:
     """(clean, rejects): each table without its rejected rows, and the rejects with reasons.
 
@@ -93,8 +116,7 @@ def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None, run_le
             flagged = run_level(jobs) if run_level else {n: fn() for n, fn in jobs.items()}
         for name in level:
             contract, done = present[name], flagged[name]
-            parents[name] = done.select(F.col(contract.key).alias("key"),
-                                        (F.col("outcome") == "rejected").alias("rejected"))
+            parents[name] = parent_status(done, contract)
             clean[name] = done.where(F.col("outcome") == "clean").select(*contract.column_names)
             rejects.append(done.where(F.col("outcome") == "rejected")
                            .select(F.lit(name).alias("table_name"),
@@ -102,6 +124,48 @@ def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None, run_le
     return clean, reduce(lambda a, b: a.unionByName(b), rejects)
 
 
+def judge_again(first: dict, later: dict, materialize, contracts: dict = SOURCES) -> tuple:
+    """(clean, verdicts) after a later load: quarantined rows judged again among all rows.
+
+    ``first`` holds the flagged rows of an earlier quarantine and ``later`` the rows that have
+    come since, under new keys. Parents go first. Besides rejected and new rows, only clean
+    rows are judged whose standing may have changed: those whose parent is no longer clean,
+    and those that share a unique value with a new row of a lower key. The others stay as they
+    are. ``verdicts`` (table_name, row_key, first_reasons, remaining_reasons) has a row for
+    each row that was rejected at first; ``clean`` holds all tables as they now are.
+    """
+    present = {n: c for n, c in contracts.items() if n in first}
+    parents, fallen, clean, verdicts = {}, {}, {}, []
+    for name in (n for level in reference_levels(present) for n in level):
+        contract, columns = present[name], present[name].column_names
+        key = contract.key
+        old, new = first[name], later[name].select(*columns)
+        new = new.distinct() if contract.copies else new
+        stood = old.where("outcome = 'clean'")
+        doubtful = [stood.join(fallen[r.parent], F.col(r.column) == F.col("fallen_key"), "left_semi").select(key)
+                    for r in contract.references if r.parent in fallen]
+        for cols in contract.uniques:
+            lowest = new.groupBy(*cols).agg(F.min(key).alias("_lowest"))
+            doubtful.append(stood.join(lowest, list(cols)).where(F.col(key) > F.col("_lowest")).select(key))
+        settled = stood
+        again = old.where("outcome = 'rejected'").select(*columns).unionByName(new)
+        if doubtful:
+            keys = reduce(DataFrame.unionByName, doubtful).distinct()
+            settled = stood.join(keys, key, "left_anti")
+            again = again.unionByName(stood.join(keys, key, "left_semi").select(*columns))
+        judged = materialize(name, flag_rows(again, contract, parents, among=old.select(*columns).unionByName(new)))
+
+        parents[name] = parent_status(settled.select(key, "outcome").unionByName(judged.select(key, "outcome")), contract)
+        rejected = judged.where("outcome = 'rejected'")
+        fallen[name] = rejected.join(stood.select(key), key, "left_semi").select(F.col(key).alias("fallen_key"))
+        clean[name] = settled.select(*columns).unionByName(judged.where("outcome = 'clean'").select(*columns))
+        now = judged.select(F.col(key).alias("row_key"), F.col("reasons").alias("remaining_reasons"))
+        verdicts.append(old.where("outcome = 'rejected'")
+                        .select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.col("reasons").alias("first_reasons"))
+                        .join(now, "row_key").select("table_name", "row_key", "first_reasons", "remaining_reasons"))
+    return clean, reduce(DataFrame.unionByName, verdicts)
+
+
 def read_clean(spark, path: str, contract: Contract) -> DataFrame:
     """The clean rows of a table written by quarantine (its outcome=clean partition)."""
     return (spark.read.schema(flagged_schema(contract)).parquet(path)

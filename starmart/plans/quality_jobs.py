@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.contracts import SOURCES, WAREHOUSE
 from starmart.operators import quality as q
 from starmart.operators.cascade import cascade_delete
-from starmart.operators.quarantine import flagged_schema, quarantine
+from starmart.operators.quarantine import flagged_schema, judge_again, quarantine
 from starmart.plans.concurrency import run_all
 from starmart.plans.star import Star
 from starmart.plans.star_sql import STAR_CTES
@@ -71,21 +71,28 @@ def run_cascade_delete_company(spark: SparkSession, location: str, company_id: i
     return deleted
 
 
+def _flagged_writer(spark: SparkSession, out: str, contracts: dict = SOURCES):
+    """A function that writes a table's flagged rows, partitioned by outcome, and scans them."""
+
+    def materialize(name, flagged):
+        path = f"{out}/{name}"
+        flagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        return spark.read.schema(flagged_schema(contracts[name])).parquet(path)
+
+    return materialize
+
+
 def quarantine_tables(tables: dict, out: str, contracts: dict = SOURCES) -> tuple:
     """Quarantine ``tables`` into ``out``; return (clean tables, rejects).
 
     Each table is written once, partitioned by outcome:
     ``out/<table>/outcome=clean`` is its clean copy and
     ``out/<table>/outcome=rejected`` its rejected rows with their reasons.
+    ``out/rejects`` lists the rejected rows of all tables.
     """
     spark = next(iter(tables.values())).sparkSession
-
-    def materialize(name, flagged):
-        path = f"{out}/{name}"
-        flagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-        return spark.read.schema(flagged_schema(contracts[name])).parquet(path)
-
-    return quarantine(tables, contracts, materialize=materialize, run_level=run_all)
+    clean, rejects = quarantine(tables, contracts, materialize=_flagged_writer(spark, out, contracts), run_level=run_all)
+    return clean, write_and_read(rejects, f"{out}/rejects")
 
 
 def run_source_quarantine(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -95,6 +102,23 @@ def run_source_quarantine(spark: SparkSession, location: str, out: str | None =
     return rejects
 
 
+def run_quarantine_replay(spark: SparkSession, location: str, cutoff: str = "2024-06-01 00:00:00",
+                          out: str | None = None) -> DataFrame:
+    """Quarantine the rows created before ``cutoff``, then judge the rejected ones among all rows.
+
+    Rows judged the second time are written under ``out/again``, released ones as clean and
+    the others with the reasons they have now. Returns both lists of reasons for each row
+    rejected at first.
+    """
+    out = out or work_folder(spark, "quarantine_replay")
+    tables = read_sources(spark, location)
+    early = F.coalesce(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    quarantine_tables({name: df.where(early) for name, df in tables.items()}, f"{out}/first")
+    first = {name: spark.read.schema(flagged_schema(SOURCES[name])).parquet(f"{out}/first/{name}") for name in tables}
+    _, verdicts = judge_again(first, {name: df.where(~early) for name, df in tables.items()}, _flagged_writer(spark, f"{out}/again"))
+    return verdicts.withColumn("released", F.size("remaining_reasons") == 0)
+
+
 # --- The same reports in SQL, generated from the contracts -------------------------
 
 def _not_null_sql() -> str:
