@@ -38,6 +38,11 @@ def _commit(rows: DataFrame, path: str, whole: bool) -> None:
     spark.createDataFrame([(version, set_id, whole)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
+def is_keyed(spark: SparkSession, path: str) -> bool:
+    """Whether the table has been written yet."""
+    return bool(_live_sets(spark, path))
+
+
 def write_keyed(rows: DataFrame, path: str) -> None:
     """Make ``rows`` the whole content of the table."""
     _commit(rows.withColumn("_removed", F.lit(False)), path, whole=True)

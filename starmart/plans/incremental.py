@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.contracts import Contract
 from starmart.operators import warehouse as wh
 from starmart.operators.merge import merge_keyed, read_keyed, write_keyed
-from starmart.sources.sinks import read_or_empty
+from starmart.sources.sinks import matching_paths, path_exists, write_table
 
 
 def changed_since(df: DataFrame, since) -> Column:
@@ -71,49 +70,30 @@ def upsert_customers(spark: SparkSession, path: str, customers: DataFrame, since
 
 # --- Raw hit appends ---------------------------------------------------------------
 
-LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()),
-                              T.StructField("committed_at", T.TimestampNTZType())])
+def _batch_folder(path: str, batch_id: str) -> str:
+    return f"{path}/data/batch={batch_id}"
 
 
 def append_batches(spark: SparkSession, batches: dict, path: str, contract: Contract) -> list:
-    """Append batches to a raw table by column name, each at most once; return the appended ids.
+    """Append batches to a raw table by column name, one after another; return the appended ids.
 
-    Each batch lands in its own ``batch=<id>`` partition written with dynamic
-    partition overwrite, so even a retry after a crash between the write and
-    the ledger update cannot duplicate rows. The ledger of committed batch ids
-    makes a retried batch a no-op. All new batches go out in one write job.
+    Each batch is one write into a folder of its own, complete once Spark's committer has
+    left its ``_SUCCESS`` there. A committed batch is never written again, and one that
+    stopped half way is replaced, so a retry adds no row twice.
     """
-    ledger_path = f"{path}/_ledger"
-    done = {r.batch_id for r in read_or_empty(spark, ledger_path, LEDGER_SCHEMA).select("batch_id").collect()}
-    todo = {bid: df for bid, df in batches.items() if bid not in done}
-    if not todo:
-        return []
-    frames = [df.select(*[F.col(c).cast(t).alias(c) for c, t in contract.columns], F.lit(bid).alias("batch"))
-              for bid, df in todo.items()]
-    _balanced_union(frames).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch").parquet(f"{path}/data")
-    now = F.current_timestamp().cast("timestamp_ntz")
-    spark.createDataFrame([(bid,) for bid in sorted(todo)], "batch_id string") \
-        .select("batch_id", now.alias("committed_at")) \
-        .write.mode("append").parquet(ledger_path)
-    return sorted(todo)
-
-
-def _balanced_union(frames: list) -> DataFrame:
-    """Union frames already aligned by name, pairing them up so the plan stays shallow.
-
-    Chaining one union after another re-analyses an ever longer plan; pairing
-    keeps the work proportional to n log n for many batches.
-    """
-    while len(frames) > 1:
-        frames = [frames[i].union(frames[i + 1]) if i + 1 < len(frames) else frames[i]
-                  for i in range(0, len(frames), 2)]
-    return frames[0]
+    added = []
+    for batch_id, df in batches.items():
+        folder = _batch_folder(path, batch_id)
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            write_table(df.select(*[F.col(c).cast(t).alias(c) for c, t in contract.columns]), folder)
+            added.append(batch_id)
+    return added
 
 
 def read_appended(spark: SparkSession, path: str, contract: Contract) -> DataFrame:
-    data = spark.read.schema(T.StructType(contract.schema.fields + [T.StructField("batch", T.StringType())]))
-    return data.parquet(f"{path}/data").select(*contract.column_names)
+    """The rows of all committed batches."""
+    done = [p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{_batch_folder(path, '*')}/_SUCCESS")]
+    return spark.read.schema(contract.schema).parquet(*done) if done else spark.createDataFrame([], contract.schema)
 
 
 # --- Column defaults ---------------------------------------------------------------

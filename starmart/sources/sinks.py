@@ -1,11 +1,8 @@
-"""Writers: Parquet tables, appends bound by column name, and read-back."""
+"""Writers of Parquet tables, and read-back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from starmart.contracts import Contract
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", by: str | None = None) -> None:
@@ -31,15 +28,6 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, contract: Contract) -> None:
-    """Append rows to a Parquet table, binding columns by name and type.
-
-    The batch's own column order does not matter; a missing column is an error.
-    """
-    ordered = df.select([F.col(c).cast(t).alias(c) for c, t in contract.columns])
-    ordered.write.mode("append").parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
@@ -48,6 +36,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Paths that match a glob pattern on its file system, sorted."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Scan a Parquet table, or an empty frame when nothing has been written yet."""
     if path_exists(spark, path):

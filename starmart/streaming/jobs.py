@@ -24,6 +24,7 @@ from starmart.contracts import ORDER_ITEMS, PURCHASE_ORDERS, WEB_HITS
 from starmart.functions.dates import utc_instant, utc_wall_clock
 from starmart.functions.devices import device_class
 from starmart.functions.money import line_total
+from starmart.operators.merge import compact, is_keyed, merge_keyed, read_keyed, write_keyed
 from starmart.sources import runlog, weblog
 
 ACCESS_LOG_SCHEMA = "line_id long, file_name string, line string"
@@ -173,11 +174,19 @@ def stream_order_lines_to_fact(spark: SparkSession, orders_source: str, items_so
 def stream_run_audit(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Keep one audit row per run current while its log is still being written.
 
-    Each micro-batch emits the runs it changed (update mode); readers take
-    each run's newest row. A run with no finish or error line yet is aborted.
+    Each micro-batch upserts the runs it changed into a keyed table; a batch that is run
+    again changes nothing. When the stream is idle the table is folded to one stored row a
+    run. A run with no finish or error line yet is aborted.
     """
     audit = runlog.run_audit(runlog.parse_run_log(read_stream(spark, source, RUN_LOG_SCHEMA)))
-    writer = audit.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _write_batch(df, out, batch_id))
-    run_until_idle(writer, checkpoint)
-    return latest_per_key(spark.read.parquet(out), ["run_id"]).select(*runlog.AUDIT_COLUMNS)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select(*runlog.AUDIT_COLUMNS)
+        if is_keyed(spark, out):
+            merge_keyed(out, rows, rows.select("run_id").limit(0), "run_id")
+        else:
+            write_keyed(rows, out)
+
+    run_until_idle(audit.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    compact(spark, out, "run_id")
+    return read_keyed(spark, out, "run_id")
