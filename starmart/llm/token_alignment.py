@@ -67,6 +67,7 @@ class Pair:
         pieces = [self.piece_model.id_to_piece(i) for i in range(self.piece_model.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
                         for p in pieces]
+        self.lengths_a, self.lengths_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
 
     def encode(self, texts: list[str]) -> tuple[list, list, list]:
         """Ids of both for a space and each text, and whether both give back its very bytes."""
@@ -74,33 +75,44 @@ class Pair:
         a = [e.ids for e in self.byte_model.encode_batch_fast(spaced, add_special_tokens=False)]
         b = self.piece_model.encode(texts, num_threads=1)
         joined = lambda ids, table: b"".join(map(table.__getitem__, ids))
+        # Nearly always all texts come back unchanged, which one comparison shows.
+        ends = np.cumsum([len(t.encode()) for t in spaced])
+        if all(texts) and all(self._ends_at(ids, lengths, ends) and joined(chain.from_iterable(ids), table) == "".join(spaced).encode()
+                              for ids, lengths, table in ((a, self.lengths_a, self.bytes_a), (b, self.lengths_b, self.bytes_b))):
+            return a, b, [True] * len(texts)
         faithful = [bool(t) and joined(i, self.bytes_a) == joined(j, self.bytes_b) == s.encode()
                     for t, s, i, j in zip(texts, spaced, a, b)]
         return a, b, faithful
 
+    @staticmethod
+    def _ends_at(ids: list, lengths: np.ndarray, ends: np.ndarray) -> bool:
+        """Whether the tokens of each text end where the text does."""
+        _, found = _ends(ids, lengths)
+        return np.array_equal(np.r_[0, found][np.cumsum([len(i) for i in ids])], ends)
+
 
 @lru_cache(maxsize=2)
 def _pair(byte_path: str, piece_path: str) -> Pair:
     return Pair(byte_path, piece_path)
 
 
-def _ends(ids: list, table: list) -> tuple[np.ndarray, np.ndarray]:
+def _ends(ids: list, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one row, and the byte each ends at."""
-    flat = list(chain.from_iterable(ids))
-    return np.array(flat, np.int64), np.cumsum([len(table[i]) for i in flat], dtype=np.int64)
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    return flat, np.cumsum(lengths[flat])
 
 
 class Words:
-    """Alignments of distinct words, kept between batches: groups as text, and linked id pairs."""
+    """Alignments of distinct words, kept between batches: linked id pairs and, if asked for, groups as text."""
 
-    def __init__(self, pair: Pair):
-        self.pair = pair
+    def __init__(self, pair: Pair, with_groups: bool):
+        self.pair, self.with_groups = pair, with_groups
         self.forget()
 
     def forget(self) -> None:
-        self.code, self.groups = {}, []
+        self.code, self.groups = {"": 0}, [""]
         # Tokens of each kind, links, first link, whether usable, whether empty or with outer white space.
-        self.facts = np.empty((0, 6), np.int64)
+        self.facts = np.array([[0, 0, 0, 0, 0, 1]])
         self.links = np.empty(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
@@ -110,17 +122,18 @@ class Words:
         a, b, faithful = self.pair.encode(new)
         a = [ids if ok else [] for ids, ok in zip(a, faithful)]
         b = [ids if ok else [] for ids, ok in zip(b, faithful)]
-        ids_a, ends_a = _ends(a, self.pair.bytes_a)
-        ids_b, ends_b = _ends(b, self.pair.bytes_b)
+        ids_a, ends_a = _ends(a, self.pair.lengths_a)
+        ids_b, ends_b = _ends(b, self.pair.lengths_b)
         common, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        texts = group_texts(ids_a, ids_b, last_a, last_b)
         word_ends = np.r_[0, np.searchsorted(last_a, np.cumsum([len(ids) for ids in a]))]
         n_a, n_b = [len(ids) for ids in a], [len(ids) for ids in b]
         first = len(self.links) + word_ends[:-1]
-        outer = [w != w.strip() or not w for w in new]
+        outer = [w != w.strip() for w in new]
         self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, np.diff(word_ends), first, faithful, outer], axis=1)])
         self.links = np.concatenate([self.links, ids_a[last_a] << 32 | ids_b[last_b]])
-        self.groups += ["".join(texts[i:j]) for i, j in zip(word_ends, word_ends[1:])]
+        if self.with_groups:
+            texts = group_texts(ids_a, ids_b, last_a, last_b)
+            self.groups += ["".join(texts[i:j]) for i, j in zip(word_ends.tolist(), word_ends[1:].tolist())]
         for word in new:
             self.code[word] = len(self.code)
 
@@ -154,9 +167,9 @@ def group_texts(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b
             for i, j, k, m in zip(stops_a, stops_a[1:], stops_b, stops_b[1:])]
 
 
-@lru_cache(maxsize=2)
-def _words(byte_path: str, piece_path: str) -> Words:
-    return Words(_pair(byte_path, piece_path))
+@lru_cache(maxsize=1)
+def _words(byte_path: str, piece_path: str, with_groups: bool) -> Words:
+    return Words(_pair(byte_path, piece_path), with_groups)
 
 
 def _sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +183,7 @@ def _count_links(paths: tuple):
     """Map function over texts: how often each pair of ids is linked."""
 
     def count(batches):
-        words = _words(*paths)
+        words = _words(*paths, False)
         for batch in batches:
             pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for _, part in text_slices(batch.column(0), SLICE):
@@ -201,7 +214,7 @@ def _describe(paths: tuple, table):
     """Map function over (key columns, text): what ``RESULT`` lists for every text."""
 
     def describe(batches):
-        words = _words(*paths)
+        words = _words(*paths, True)
         for batch in (b for b in batches if len(b)):
             rows, digests, rare = [np.empty((0, 6), np.int64)], [], []
             for _, part in text_slices(batch.column(batch.num_columns - 1), SLICE):
@@ -296,7 +309,7 @@ def _fragments(paths: tuple):
             found = []
             for row in batch.to_pylist():
                 a, b, faithful = pair.encode([row["text"]])
-                (ids_a, ends_a), (ids_b, ends_b) = _ends(a, pair.bytes_a), _ends(b, pair.bytes_b)
+                (ids_a, ends_a), (ids_b, ends_b) = _ends(a, pair.lengths_a), _ends(b, pair.lengths_b)
                 low, high = row["before"], row["before"] + row["inside"]
                 in_a, in_b = (ends_a > low) & (ends_a <= high), (ends_b > low) & (ends_b <= high)
                 ids_a, ends_a, ids_b, ends_b = ids_a[in_a], ends_a[in_a], ids_b[in_b], ends_b[in_b]
