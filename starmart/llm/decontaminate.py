@@ -33,7 +33,9 @@ class Retrieval:
     word is not enough. What else it holds does not matter: rare words around a common item
     would make it dissimilar.
     A leak shares at least ``overlap`` of an item's words in order, or at least
-    ``paraphrase`` of them and all of its answer, the last ``answer`` words.
+    ``paraphrase`` of them and all of its answer, the last ``answer`` words. An item of
+    fewer than ``phrase`` words leaks only as a whole phrase, since a few words in order turn
+    up anywhere; one or two words (fewer than ``least_words``) are no passage at all.
     """
 
     passage: int = 64
@@ -43,7 +45,8 @@ class Retrieval:
     overlap: float = 0.75
     paraphrase: float = 0.6
     answer: int = 6
-    least_words: int = 8
+    phrase: int = 8
+    least_words: int = 3
     block_chars: int = 100_000
     seed: int = 5
 
@@ -263,6 +266,11 @@ def _search(passages: DataFrame, items: Items, idf: np.ndarray, space: np.ndarra
     def verify(item: np.ndarray, position: np.ndarray, term: np.ndarray, first: int):
         """Best share of the item's words, in order, in a stretch little longer than the item."""
         length = len(item)
+        if length < how.phrase:
+            words = np.full(max(length, position[-1] - position[0] + 1), -1)
+            words[position - position[0]] = term
+            together = bool((np.lib.stride_tricks.sliding_window_view(words, length) == item).all(1).any())
+            return float(together), together
         best = (0.0, False)
         step = max(4, length // 8)
         for start in range(first - how.stride, first + how.passage, step):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +23,17 @@ from pyspark.sql import functions as F
 from starmart.llm.page_layouts import labelled_pages
 from starmart.llm.shared import read_texts
 
-TOKEN = re.compile(
-    r"""<!--.*?-->|<(script|style|textarea|title|template|noscript|svg|iframe|select|button)\b[^>]*>.*?</\1\s*>"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
+TAG = re.compile(r"""<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.I)
+PLAIN_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)([^>]*)>", re.I)
+MARKUP = re.compile(r"<(?=[a-z!?/])", re.I)
+# Elements whose content is no markup, and what ends them.
+RAW = {tag: re.compile(rf"</{tag}\s*>", re.I)
+       for tag in "script style textarea title template noscript svg iframe select button".split()}
 ATTRIBUTE = re.compile(r"""\b(class|id|role|data-keep)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME = re.compile(r"[a-z]+")
+# Character numbers of thousands of digits, which Python's integers refuse.
+LEADING_ZEROS = re.compile(r"&#0+(?=[0-9])")
+LONG_NUMBER = re.compile(r"&#[0-9]{8,};?")
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
@@ -54,25 +61,58 @@ class Page:
         self.length, self.linked = [0], [0]
         self.pieces: list[tuple[int, str]] = []
         self._stack = [(0, "")]
+        self._open: Counter[str] = Counter()
         self._links = 0
-        at = 0
-        for token in TOKEN.finditer(source):
-            if token.start() > at:
-                self._text(source[at:token.start()])
-            at = token.end()
-            if token[3]:
-                self._tag(token[3].lower(), bool(token[2]), token[4] or "")
-        self._text(source[at:])
+        self._read(source)
         for i, row in enumerate(self.features):
             size = self.length[i]
             row[-1], row[-2] = 1.0, min(1.0, math.log1p(size) / 6)
             row[-3] = self.linked[i] / size if size else 0.0
             row[-4] = float(size > 0)
 
+    def _read(self, source: str) -> None:
+        """Split the page into tags and text, in time that grows with its length alone.
+
+        An end that was looked for in vain is not looked for again. After a quote that
+        never closes, tags end at the first ``>``.
+        """
+        at = seek = 0
+        last, absent, tags = source.rfind(">"), set(), TAG
+        while (start := MARKUP.search(source, seek, last + 1)) is not None:
+            begin = seek = start.start()
+            stop, tag = -1, None
+            if source.startswith("<!--", begin) and "-->" not in absent:
+                stop = source.find("-->", begin + 4) + 3
+                if stop < 3:
+                    absent.add("-->")
+                    stop = -1
+            if stop < 0 and source[begin + 1] not in "!?":
+                tag = tags.match(source, begin)
+                if tag is None and tags is TAG and source[begin + 1:begin + 3].strip("/")[:1].isalpha():
+                    tags = PLAIN_TAG
+                    tag = tags.match(source, begin)
+            if tag is not None:
+                stop, name = tag.end(), tag[2].lower()
+                if name in RAW and not tag[1] and name not in absent:
+                    close = RAW[name].search(source, stop)
+                    if close is None:
+                        absent.add(name)
+                    else:
+                        stop, tag = close.end(), None
+            elif stop < 0:
+                stop = source.find(">", begin) + 1
+            if begin > at:
+                self._text(source[at:begin])
+            at = seek = stop
+            if tag is not None:
+                self._tag(name, bool(tag[1]), tag[3])
+        self._text(source[at:])
+
     def _text(self, text: str) -> None:
         if not text or any(tag in UNSEEN for _, tag in self._stack[-2:]):
             return
-        text = html.unescape(text) if "&" in text else text
+        if "&" in text:
+            text = html.unescape(LONG_NUMBER.sub("\ufffd", LEADING_ZEROS.sub("&#", text)))
         node = self._stack[-1][0]
         self.pieces.append((node, text))
         size = len(text.strip())
@@ -87,16 +127,16 @@ class Page:
         self.pieces.append((-1, " "))
         if tag in EMPTY:
             return
-        tags = [t for _, t in self._stack]
         if closing:
-            if tag in tags[1:]:
-                del self._stack[len(tags) - 1 - tags[::-1].index(tag):]
+            while self._open[tag]:
+                if self._close() == tag:
+                    break
             return
-        if tag not in CLOSES and tags[-1] == "p":
-            self._stack.pop()
+        if tag not in CLOSES and self._stack[-1][1] == "p":
+            self._close()
         elif tag in CLOSES:
             while len(self._stack) > 1 and self._stack[-1][1] in CLOSES[tag] | {"p"}:
-                self._stack.pop()
+                self._close()
         row, label = [0.0] * FEATURES, 1
         row[KIND.get(tag, KIND["div"])] = 1.0
         for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -113,6 +153,12 @@ class Page:
         self.length.append(0)
         self.linked.append(0)
         self._stack.append((len(self.parents) - 1, tag))
+        self._open[tag] += 1
+
+    def _close(self) -> str:
+        tag = self._stack.pop()[1]
+        self._open[tag] -= 1
+        return tag
 
 
 def marginals(parents: list[int], fields: list[float], pair: list[list[float]]) -> tuple[list[float], list[list[float]]]:

@@ -32,9 +32,14 @@ STEM = 5
 WORD = re.compile(r"[0-9a-z\u0080-\U0010ffff]+")
 
 
+def _spelled(word: bytes) -> bytes:
+    """A word as windows and dictionaries hold it: short ones repeat, as matches have a least length."""
+    return word if len(word) >= STEM - 1 else b"-".join([word] * (STEM - 1))
+
+
 def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
     """Compressor with a dictionary of ``words``, the most telling one first."""
-    content = MARKER + (" " + " ".join(reversed(words)) + " ").encode()
+    content = MARKER + b" " + b" ".join(_spelled(w.encode()) for w in reversed(words)) + b" "
     settings = zstandard.ZstdCompressionParameters(
         window_log=14, chain_log=14, hash_log=12, search_log=5, min_match=5, target_length=16,
         strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=False, write_checksum=False, write_dict_id=False)
@@ -61,7 +66,7 @@ class ToxicityModel:
         """Bytes the toxic dictionary saves over the ordinary one on this window."""
         if self._pair is None:
             self._pair = _compressor(self.ordinary), _compressor(self.toxic)
-        window = MARKER + b" " + word + b" " + PADDING
+        window = MARKER + b" " + _spelled(word) + b" " + PADDING
         ordinary, toxic = self._pair
         return len(ordinary.compress(window)) - len(toxic.compress(window))
 
@@ -75,8 +80,7 @@ class ToxicityModel:
         for i, (key, at) in enumerate(zip(distinct.tolist(), first.tolist())):
             found = known.get(key)
             if found is None:
-                word = words(at)
-                found = known[key] = self.gain(word) if len(word) >= STEM - 1 else 0
+                found = known[key] = self.gain(words(at))
             gains[i] = found
         gains = gains[place]
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
@@ -138,7 +142,7 @@ def _dictionary_words(toxic: list[str], ordinary: list[str], size: int) -> tuple
     for stem, count in stems[1].items():
         p1, p0 = (count + 0.5) / n1, (stems[0][stem] + 0.5) / n0
         surprise = (p1 - p0) / np.sqrt(p1 * (1 - min(p1, 0.99)) / n1 + p0 * (1 - min(p0, 0.99)) / n0)
-        if p1 > 8 * p0 and surprise > 3 and count > 2 and len(stem) == STEM - 1:
+        if p1 > 8 * p0 and surprise > 3 and count > 2:
             telling[stem] = count * np.log(p1 / p0)
     chosen = sorted((w for w in words[1] if w[:STEM - 1] in telling),
                     key=lambda w: (-telling[w[:STEM - 1]], -words[1][w], w))[:size]

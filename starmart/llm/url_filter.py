@@ -56,8 +56,8 @@ def first_rule(host: Column, path: Column, rules) -> Column:
 
 
 def path_shape(path: Column) -> Column:
-    """The path with segments that hold a digit, or are very long, as ``*``."""
-    return F.regexp_replace(path, r"(?<=/)(?:[^/]*[0-9][^/]*|[^/]{40,})", "*")
+    """The path with segments that hold a digit as ``*``."""
+    return F.regexp_replace(path, r"(?<=/)[^/0-9]*+[0-9][^/]*", "*")
 
 
 def judge_templates(shapes: DataFrame, how: Purity = Purity()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Archives, main text and URL verdicts on made-up pages."""
 
 import hashlib
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,31 @@ def test_main_text_leaves_out_what_surrounds_the_article(model):
     assert model.extract("") == ""
 
 
+@pytest.mark.parametrize("piece", ["<button>", "<!--", "<!-- x>", "<div>", "<div></p>", "<a \"'>", "<a '\"", "<a ", "<script "])
+def test_broken_markup_takes_linear_time(model, piece):
+    start = time.monotonic()
+    model.extract(piece * (2_000_000 // len(piece)) + ">")
+    assert time.monotonic() - start < 60
+
+
+def test_markup_at_its_edges(model):
+    article = "<body><main><article><h1>Title</h1><p>{}</p><p>Second one.</p></article></main></body>"
+    assert model.extract(article.format("one &#" + "0" * 5000 + "65; two &#" + "9" * 5000 + ";")) == "Title one A two \ufffd Second one."
+    assert model.extract(article.format("a < b, c <!-- x > y --> d")) == "Title a < b, c d Second one."
+    assert model.extract(article.format('kept <span title="a > b">text</span>')) == "Title kept text Second one."
+
+
+def test_main_text_of_odd_rows(spark, model):
+    page = "<body><main><article><h1>Hello</h1><p>there,  reader</p></article></main></body>"
+    rows = [(1, page, "clash"), (1, page, "clash"), (2, None, "x"), (3, "", "x"), (None, page, None), (4, "<" * 50, "x")]
+    pages = spark.createDataFrame(rows, "page_id int, html string, text string")
+    found = main_text.extract_main_text(pages, model)
+    assert found.columns == pages.columns
+    assert sorted((r.page_id or 0, r.text) for r in found.collect()) == [
+        (0, "Hello there, reader"), (1, "Hello there, reader"), (1, "Hello there, reader"), (2, ""), (3, ""), (4, "<" * 50)]
+    assert main_text.extract_main_text(pages.limit(0), model).count() == 0
+
+
 def test_held_out_accuracy_of_marginals(model):
     right = total = 0
     for source in main_text.labelled_pages(100, seed=99):
