@@ -54,6 +54,28 @@ def run_device_catalog(spark: SparkSession, location: str) -> DataFrame:
     return wh.device_catalog(read_table(spark, location, "web_hits"))
 
 
+def orders_by_catalogued_device(fact: DataFrame, hits: DataFrame) -> DataFrame:
+    """Orders per device of the catalogue; an order has the device of its customer's first hit.
+
+    Orders are counted per customer before they meet devices, so a customer with very many
+    orders is one row. Orders without a customer, or whose customer has no hits, drop out.
+    """
+    catalog = wh.device_catalog(hits)
+    device = F.struct("device_type", "user_agent")
+    first = (hits.where("customer_id is not null").groupBy("customer_id")
+             .agg(F.min(F.struct("weblog_id", device.alias("device"))).alias("hit")))
+    orders = fact.where("customer_id is not null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    used = (orders.join(first, "customer_id").groupBy("hit.device.device_type", "hit.device.user_agent")
+            .agg(F.sum("n").alias("usage_count")))
+    return (catalog.join(used, ["device_type", "user_agent"])
+            .select("device_key", "device_type", "user_agent", "usage_count"))
+
+
+def run_orders_by_catalogued_device(spark: SparkSession, location: str) -> DataFrame:
+    star = Star.from_location(spark, location)
+    return orders_by_catalogued_device(star.fact_orders_plain, star.t["web_hits"])
+
+
 def classify_devices(hits: DataFrame) -> DataFrame:
     """weblog_id, user_agent, the rule-based device_class and the source's own label."""
     return hits.select("weblog_id", "user_agent", device_class("user_agent").alias("device_class"),
@@ -128,6 +150,10 @@ SELECT CAST(row_number() OVER (ORDER BY first_weblog_id) AS BIGINT) AS device_ke
        device_type, user_agent, first_weblog_id, hit_count
 FROM (SELECT device_type, user_agent, min(weblog_id) AS first_weblog_id, count(*) AS hit_count
       FROM hits GROUP BY device_type, user_agent) p"""
+ORDERS_BY_CATALOGUED_DEVICE_SQL = STAR_CTES + f""", catalog AS ({DEVICE_CATALOG_SQL})
+SELECT device_key, c.device_type, c.user_agent, count(*) AS usage_count
+FROM fact_dev f JOIN dim_device d ON f.device_id = d.device_id
+JOIN catalog c ON c.device_type = d.device_type AND c.user_agent = d.user_agent GROUP BY 1, 2, 3"""
 CLASSIFY_DEVICES_SQL = f"""
 SELECT DISTINCT weblog_id, user_agent, {_CLASS_SQL} AS device_class, device_type AS source_label
 FROM web_hits"""

@@ -58,13 +58,15 @@ def parse_lead_lines(lines: DataFrame) -> DataFrame:
     ).drop("_ok")
 
 
+def distinct_leads(parsed: DataFrame) -> DataFrame:
+    """One row per Lead_ID among valid lines; the lowest line_id wins."""
+    first = keep_first(parsed.where(F.col("reason").isNull()), "source_lead_id", "line_id")
+    return first.select(*[c for c in DIM_LEAD_COLUMNS if c != "lead_id"])
+
+
 def lead_dimension(parsed: DataFrame) -> DataFrame:
     """One row per Lead_ID among valid lines (lowest line_id wins), keyed 1..n by Lead_ID text."""
-    valid = parsed.where(F.col("reason").isNull())
-    first = keep_first(valid, "source_lead_id", "line_id")
-    keyed = surrogate_keys(first.select(*[c for c in DIM_LEAD_COLUMNS if c != "lead_id"]),
-                           "lead_id", "source_lead_id")
-    return keyed.select(*DIM_LEAD_COLUMNS)
+    return surrogate_keys(distinct_leads(parsed), "lead_id", "source_lead_id").select(*DIM_LEAD_COLUMNS)
 
 
 def rejected_lead_lines(parsed: DataFrame) -> DataFrame:
