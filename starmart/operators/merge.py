@@ -64,13 +64,23 @@ def read_keyed(spark: SparkSession, path: str, key: str) -> DataFrame:
     if not live:
         raise RuntimeError(f"no committed rows under {path}")
     rows = spark.read.parquet(f"{path}/sets/{live[0].set_id}")
-    if len(live) > 1:
-        changes = spark.read.schema(rows.schema).parquet(*[f"{path}/sets/{s.set_id}" for s in live[1:]])
-        newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
-        rows = (rows.join(newest, key, "left_anti")
-                .unionByName(changes.join(newest.where(F.col(key).isNotNull()), [key, "_version"], "left_semi"))
-                .unionByName(changes.where(F.col(key).isNull())))
-    return rows.where("not _removed").drop("_removed", "_version")
+    schema, rows = rows.schema, rows.drop("_removed", "_version")
+    if len(live) == 1:
+        return rows
+    return apply_changes(rows, spark.read.schema(schema).parquet(*[f"{path}/sets/{s.set_id}" for s in live[1:]]), key)
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the newest change of each key in place of all rows of that key.
+
+    ``changes`` has the columns of ``rows``, ``_version`` and ``_removed``. Several changes may
+    share a key and version; those marked as removed only take away what was there before.
+    """
+    newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
+    current = (changes.join(newest.where(F.col(key).isNotNull()), [key, "_version"], "left_semi")
+               .unionByName(changes.where(F.col(key).isNull())))
+    return (rows.join(newest, key, "left_anti").select(*rows.columns)
+            .unionByName(current.where("not _removed").select(*rows.columns)))
 
 
 def compact(spark: SparkSession, path: str, key: str) -> None:

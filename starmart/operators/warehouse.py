@@ -144,9 +144,9 @@ def unnumbered_devices(hits: DataFrame) -> DataFrame:
     return slim.withColumn("device_id", F.col("weblog_id"))
 
 
-def dim_device(keyed_hits: DataFrame) -> DataFrame:
-    """Device dimension with one entry per hit, duplicates of an agent included."""
-    return keyed_hits.select("device_id", "device_type", "user_agent")
+def dim_device(keyed_hits: DataFrame, *more) -> DataFrame:
+    """Device dimension with one entry per hit, duplicates of an agent included; ``more`` adds columns."""
+    return keyed_hits.select("device_id", "device_type", "user_agent", *more)
 
 
 def first_hit_devices(keyed_hits: DataFrame) -> DataFrame:
@@ -183,11 +183,20 @@ def device_catalog(hits: DataFrame) -> DataFrame:
 
 # --- Leads from campaigns -----------------------------------------------------
 
+def campaign_keys(campaigns: DataFrame) -> DataFrame:
+    """Each campaign with its lead_id: campaigns numbered 1..n by marketing_id."""
+    return surrogate_keys(campaigns.select("marketing_id", "campaign_name", "company_id",
+                                           "product_id", "conversions", "campaign_start_date"),
+                          "lead_id", "marketing_id")
+
+
 def dim_lead_from_campaigns(campaigns: DataFrame) -> DataFrame:
     """Lead dimension filled from campaigns, with campaign fields mapped onto lead fields."""
-    keyed = surrogate_keys(campaigns.select("marketing_id", "campaign_name", "company_id",
-                                            "product_id", "conversions", "campaign_start_date"),
-                           "lead_id", "marketing_id")
+    return dim_lead(campaign_keys(campaigns))
+
+
+def dim_lead(keyed: DataFrame, *more) -> DataFrame:
+    """The lead dimension of numbered campaigns; ``more`` adds columns."""
     null_text = F.lit(None).cast("string")
     return keyed.select(
         "lead_id",
@@ -200,4 +209,5 @@ def dim_lead_from_campaigns(campaigns: DataFrame) -> DataFrame:
         null_text.alias("lead_status"),
         F.col("conversions").cast("int").alias("engagement_score"),
         F.col("campaign_start_date").alias("contact_date"),
+        *more,
     )

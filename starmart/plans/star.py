@@ -10,12 +10,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import warehouse as wh
 from starmart.sources.tables import read_sources
 
 STAR_TABLES = ("dim_company", "dim_customer", "dim_product", "dim_date", "dim_lead",
                "dim_device", "fact_orders")
+SOURCE_KEY = "source_key"  # stored beside generated keys: the key of the row a lead or device comes from
 
 
 class Star:
@@ -86,6 +88,14 @@ class Star:
     def fact_order_lines(self) -> DataFrame:
         return wh.fact_order_lines(self.t["order_items"], self.t["purchase_orders"], self.dim_date)
 
+    def stored(self, name: str) -> DataFrame:
+        """A warehouse table as it is stored: leads and devices also carry the key of their source row."""
+        if name == "dim_lead":
+            return wh.dim_lead(wh.campaign_keys(self.t["campaigns"]), F.col("marketing_id").alias(SOURCE_KEY))
+        if name == "dim_device":
+            return wh.dim_device(self.keyed_hits, F.col("weblog_id").alias(SOURCE_KEY))
+        return getattr(self, name)
+
     def tables(self) -> dict:
         """The seven warehouse tables, keyed by their lower-case names."""
         return {name: getattr(self, name) for name in STAR_TABLES}
