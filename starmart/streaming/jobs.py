@@ -80,16 +80,15 @@ def stream_weblog_parse(spark: SparkSession, source: str, out: str, checkpoint:
 
 # --- Hit de-duplication -----------------------------------------------------------
 
-def dedup_hits(hits: DataFrame, delay: str = "1 hour") -> DataFrame:
+def dedup_hits(hits: DataFrame, delay: str = "1 day") -> DataFrame:
     """Drop re-sent hits: a weblog_id seen before is dropped.
 
-    The de-duplication state is bounded by arrival time: a hit's id is kept
-    until the watermark on ``created_at`` passes it. A copy carries its
-    original's ``created_at``, so a copy arriving after that point is older
-    than the watermark and is dropped as late, which is also right.
+    The de-duplication state is bounded by arrival time: an id is kept for at least
+    ``delay`` after the micro-batch that first took it. Hits need not come in the order
+    of ``created_at``, and none is dropped for being old.
     """
     cols = hits.columns
-    return (hits.withColumn("_arrived", utc_instant("created_at"))
+    return (hits.withColumn("_arrived", F.current_timestamp())
             .withWatermark("_arrived", delay)
             .dropDuplicatesWithinWatermark(["weblog_id"])
             .select(*cols))
