@@ -4,8 +4,9 @@ Every text becomes a weighted set of five-word shingles. Improved consistent wei
 sampling draws hashes that two texts share with a probability equal to their weighted
 Jaccard similarity. Texts that agree on a band of hashes are compared with up to three
 texts of that band on the full weighted sets, and linked texts form classes. One of the
-three is the most central, as edited copies often resemble only their original. Bands that
-more than three texts share are searched once more by longer bands, between classes only.
+three is the most central, as edited copies often resemble only their original. Where more
+than three texts share a band and are not one class yet, every text then meets those of all
+other classes, and only pairs that cannot be similar are left out.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ DF_BITS = 18
 KEY_BITS = 44
 SKETCH_BITS = 256
 PIECE_ROWS = 1024
+OUTLINE_BINS = 256
+CROWD_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -32,16 +35,13 @@ class Sampling:
     """How shingles are sampled and compared.
 
     ``bands`` of ``rows`` hashes bring texts of similarity 0.8 together with 99.9 %
-    probability. The fine bands, of more hashes, part texts that merely follow one
-    template, so that those of them that are copies of each other meet.
+    probability.
     """
 
     shingle: int = 5
     threshold: float = 0.8
     bands: int = 10
     rows: int = 3
-    fine_bands: int = 60
-    fine_rows: int = 8
     seed: int = 11
 
     def hashes(self) -> int:
@@ -121,9 +121,7 @@ def sample_hashes(owner: np.ndarray, keys: np.ndarray, weights: np.ndarray, coun
 
 
 def _band_keys(samples: np.ndarray, how: Sampling) -> np.ndarray:
-    random = np.random.default_rng(how.seed + 1)
     groups = [range(b * how.rows, (b + 1) * how.rows) for b in range(how.bands)]
-    groups += [random.permutation(how.hashes())[:how.fine_rows] for _ in range(how.fine_bands)]
     keys = np.zeros((len(samples), len(groups)), np.uint64)
     for b, group in enumerate(groups):
         for i in group:
@@ -144,20 +142,32 @@ def _sketch(owner: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def _outline(owner: np.ndarray, keys: np.ndarray, weights: np.ndarray, count: int) -> list:
+    """Weight of each text's shingles in ``OUTLINE_BINS`` bins by hash, rounded up to half precision.
+
+    Two texts share at most the sum of the lesser weights of each bin.
+    """
+    place = owner * OUTLINE_BINS + (keys >> np.uint64(8)).astype(np.int64) % OUTLINE_BINS
+    bins = np.bincount(place, weights, count * OUTLINE_BINS).reshape(count, OUTLINE_BINS) * 1.001
+    with np.errstate(over="ignore"):
+        return [row.tobytes() for row in bins.astype(np.float16)]
+
+
 def _signatures(shares, how: Sampling):
-    """Column function: a text's total weight, its sketch and its band keys (none without words)."""
-    width = how.bands + how.fine_bands
+    """Column function: a text's total weight, its sketch, outline and band keys (none without words)."""
+    width = how.bands
 
-    @F.arrow_udf("struct<weight: double, sketch: array<long>, keys: array<long>>")
+    @F.arrow_udf("struct<weight: double, sketch: array<long>, outline: binary, keys: array<long>>")
     def signature(texts: pa.Array) -> pa.Array:
         weights, keys, lengths = [np.empty(0)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        sketches = [np.empty(0, np.int64)]
+        sketches, outlines = [np.empty(0, np.int64)], []
         for _, part in text_slices(texts, 1 << 18):
             owner, shingles, counts = _weighted_set(part, how.shingle)
             sketches.append(_sketch(owner, shingles, len(part)))
             size = np.zeros(len(part), np.int64)
+            w = _weights(shingles, counts, shares.value)
+            outlines += _outline(owner, shingles, w, len(part))
             if len(owner):
-                w = _weights(shingles, counts, shares.value)
                 weights.append(np.bincount(owner, w, len(part)))
                 found = sample_hashes(owner, shingles, w, how.hashes(), how.seed)
                 keys.append(_band_keys(found, how).view(np.int64).ravel())
@@ -169,7 +179,8 @@ def _signatures(shares, how: Sampling):
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys)))
         places = np.arange(len(offsets)) * (SKETCH_BITS // 64)
         sketch = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(np.concatenate(sketches)))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(weights)), sketch, lists], ["weight", "sketch", "keys"])
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(weights)), sketch, pa.array(outlines, pa.binary()), lists],
+                                          ["weight", "sketch", "outline", "keys"])
 
     return signature
 
@@ -283,6 +294,56 @@ def _pairs(banded: DataFrame, leaders: DataFrame, how: Sampling) -> DataFrame:
                     F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")).distinct())
 
 
+def _meet(how: Sampling):
+    """Group function: pairs of texts that ask with others, of different classes and maybe similar."""
+
+    def meet(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        asks, apart = (group[c].to_numpy() for c in ("asks", "apart"))
+        digest, root = group["digest"], group["root"]
+        order, kind = (c.combine_chunks().dictionary_encode().indices.to_numpy() for c in (digest, root))
+        weight = group["weight"].to_numpy()
+        bins = np.frombuffer(b"".join(group["outline"].to_pylist()), np.float16).reshape(-1, OUTLINE_BINS).astype(np.float32)
+        others, left, right = np.flatnonzero(~asks), [], []
+        for i in np.flatnonzero(asks):
+            # Two texts that both ask meet from one side only.
+            at = others[(kind[others] != kind[i]) & (~apart[others] | (order[others] > order[i]))]
+            at = at[np.minimum(weight[at], weight[i]) >= how.threshold * np.maximum(weight[at], weight[i])]
+            most = np.minimum(bins[at], bins[i]).sum(1)
+            at = at[most * (1 + how.threshold) >= how.threshold * (weight[at] + weight[i])]
+            left.append(np.full(len(at), i))
+            right.append(at)
+        left, right = (np.concatenate([np.empty(0, np.int64), *side]).astype(np.int64) for side in (left, right))
+        return pa.table({"a": digest.take(left), "b": digest.take(right), "root_a": root.take(left), "root_b": root.take(right)})
+
+    return meet
+
+
+def _across_classes(members: DataFrame, how: Sampling) -> DataFrame:
+    """All pairs of different classes (``root``) within a bucket that may be similar.
+
+    In each bucket the texts outside its largest class meet all others. Both sides are dealt
+    into pieces of about ``CROWD_ROWS``, so no task holds a large bucket whole.
+    """
+    classes = members.groupBy("band", "bucket", "root").agg(F.count("*").alias("n"))
+    mixed = (classes.groupBy("band", "bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
+             .where("n > largest.n"))
+    pieces = lambda rows: F.ceil(rows / CROWD_ROWS).cast("int")
+    dealt = (members.join(mixed, ["band", "bucket"])
+             .select("band", "bucket", "digest", "root", "weight", "outline", (F.col("root") != F.col("largest.root")).alias("apart"),
+                     pieces(F.col("n") - F.col("largest.n")).alias("asking"), pieces(F.col("n")).alias("asked")))
+    place = lambda count: F.pmod(F.xxhash64("digest"), count).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["band", "bucket", "digest", "root", "weight", "outline", "apart"]
+    asking = dealt.where("apart").select(*columns, F.lit(True).alias("asks"), place("asking").alias("i"), each("asked").alias("j"))
+    asked = dealt.select(*columns, F.lit(False).alias("asks"), each("asking").alias("i"), place("asked").alias("j"))
+    met = (asking.unionByName(asked).groupBy("band", "bucket", "i", "j")
+           .applyInArrow(_meet(how), "a binary, b binary, root_a binary, root_b binary"))
+    swap = F.col("a") > F.col("b")
+    return met.select(*[F.when(swap, F.col(other)).otherwise(F.col(c)).alias(c) for c, other in
+                        (("a", "b"), ("b", "a"), ("root_a", "root_b"), ("root_b", "root_a"))]).distinct()
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, shares, how: Sampling) -> DataFrame:
     """The pairs that are similar by their whole texts, each text read once."""
     pairs = stored(pairs, "pairs")
@@ -315,19 +376,18 @@ def near_copy_classes(docs: DataFrame, how: Sampling = Sampling(), key: str = "d
                                 _signatures(shares, how)("text").alias("s")), "signatures")
 
     nodes = stored(signed.groupBy("digest").agg(F.min("key").alias("key"), F.first("s").alias("s"))
-                   .select("digest", "key", "s.weight", "s.sketch", "s.keys"), "nodes")
+                   .select("digest", "key", "s.weight", "s.sketch", "s.outline", "s.keys"), "nodes")
     short = nodes.select("digest", "weight", "sketch", F.col("digest").alias("root"),
-                         F.posexplode(F.slice("keys", 1, how.bands)).alias("band", "bucket"))
+                         F.posexplode("keys").alias("band", "bucket"))
     leaders = stored(_leaders(short), "leaders")
     first = connected_classes(_links(_pairs(short, leaders, how), nodes, rows, shares, how), "a", "b")
 
     # Two leaders leave no pair of up to three texts uncompared.
-    crowded = short.join(leaders.where("n > 3"), ["band", "bucket"], "left_semi").select("digest").distinct()
-    fine = (nodes.join(crowded, "digest").join(first.withColumnRenamed("node", "digest"), "digest", "left")
-            .select("digest", "weight", "sketch", F.coalesce("root", "digest").alias("root"),
-                    F.posexplode(F.slice("keys", how.bands + 1, how.fine_bands)).alias("band", "bucket")))
-    fine = stored(fine, "fine")
-    across = _links(_pairs(fine, _leaders(fine), how), nodes, rows, shares, how)
+    crowded = short.select("band", "bucket", "digest").join(leaders.where("n > 3"), ["band", "bucket"], "left_semi")
+    members = (crowded.join(nodes.select("digest", "weight", "outline"), "digest")
+               .join(first.withColumnRenamed("node", "digest"), "digest", "left")
+               .withColumn("root", F.coalesce("root", "digest")))
+    across = _links(_across_classes(members, how), nodes, rows, shares, how)
     second = connected_classes(across.select("root_a", "root_b"), "root_a", "root_b")
 
     member = (signed.select("key", "digest").join(first.withColumnRenamed("node", "digest"), "digest", "left")
