@@ -22,25 +22,36 @@ def flagged_schema(contract: Contract) -> T.StructType:
         T.StructField("outcome", T.StringType())])
 
 
-def _repeats_marked(df: DataFrame, contract: Contract) -> DataFrame:
+def _repeated_keys(df: DataFrame, contract: Contract) -> DataFrame:
+    """Primary keys of several rows; copies of one row, where the table may hold them, count as one."""
+    rows = df.where(F.col(contract.key).isNotNull()).groupBy(contract.key)
+    if not contract.copies:
+        return rows.count().where("count > 1")
+    # A hash skips nulls, so it also takes in where they are.
+    content = F.xxhash64(*contract.column_names, *[F.col(c).isNull() for c in contract.column_names])
+    return rows.agg(F.min(content).alias("low"), F.max(content).alias("high")).where("low <> high")
+
+
+def _repeats_marked(df: DataFrame, contract: Contract, source: DataFrame) -> DataFrame:
     """``df`` with ``_repeat``: true for all but the first of several rows sharing a primary key.
 
     The oldest row counts as the first. Keys hardly ever repeat, so they are counted alone,
-    and rows are ordered by key only if some do.
+    and rows are ordered by key only if some do. ``source`` has the rows of ``df``, perhaps with copies.
     """
     key = contract.key
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
-    if repeated.isEmpty():
+    if _repeated_keys(source, contract).isEmpty():
         return df.withColumn("_repeat", F.lit(False))
     age = [c for c in ("created_at", "updated_at") if c in df.columns]
     order = Window.partitionBy(key).orderBy(*age, *[c for c in contract.column_names if c not in (key, *age)])
     return df.withColumn("_repeat", F.col(key).isNotNull() & (F.row_number().over(order) > 1))
 
 
-def flag_rows(df: DataFrame, contract: Contract, parents: dict, among: DataFrame | None = None) -> DataFrame:
+def flag_rows(df: DataFrame, contract: Contract, parents: dict, among: DataFrame | None = None,
+              source: DataFrame | None = None) -> DataFrame:
     """Every row of ``df`` with the sorted list of rules it breaks and its outcome.
 
-    Unique values are compared with those of ``among``, by default of ``df`` itself.
+    Unique values are compared with those of ``among``, by default of ``df`` itself. ``source`` may
+    give the same rows with copies, which is cheaper to count keys in.
 
     ``parents`` maps a parent table name to its status table (key, rejected),
     one row per parent row. One left join per foreign key against that compact
@@ -50,7 +61,7 @@ def flag_rows(df: DataFrame, contract: Contract, parents: dict, among: DataFrame
     lowest primary key of each value held more than once.
     """
     key = contract.key
-    joined = _repeats_marked(df, contract)
+    joined = _repeats_marked(df, contract, df if source is None else source)
     rules = [*row_rule_columns(contract), F.when(F.col("_repeat"), F.lit(f"unique:{key}"))]
     for i, ref in enumerate(contract.references):
         if ref.parent not in parents:
@@ -107,10 +118,9 @@ def quarantine(tables: dict, contracts: dict = SOURCES, materialize=None, run_le
         flagged = {}
         for name in level:
             contract = present[name]
-            df = tables[name].select(*contract.column_names)
-            if contract.copies:
-                df = df.distinct()
-            flagged[name] = flag_rows(df, contract, parents)
+            source = tables[name].select(*contract.column_names)
+            df = source.distinct() if contract.copies else source
+            flagged[name] = flag_rows(df, contract, parents, source=source)
         if materialize is not None:
             jobs = {name: (lambda n=name: materialize(n, flagged[n])) for name in level}
             flagged = run_level(jobs) if run_level else {n: fn() for n, fn in jobs.items()}

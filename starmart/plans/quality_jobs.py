@@ -76,7 +76,7 @@ def _flagged_writer(spark: SparkSession, out: str, contracts: dict = SOURCES):
 
     def materialize(name, flagged):
         path = f"{out}/{name}"
-        flagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        flagged.write.mode("overwrite").option("compression", "zstd").partitionBy("outcome").parquet(path)
         return spark.read.schema(flagged_schema(contracts[name])).parquet(path)
 
     return materialize

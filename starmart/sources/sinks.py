@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", by: str | None = None) -> None:
-    """Write ``df`` as Parquet; Spark's committer adds ``_SUCCESS`` when the job commits.
+    """Write ``df`` as Parquet, compressed by Zstandard; Spark's committer adds ``_SUCCESS`` when the job commits.
 
     With ``by``, each value of that column gets its own folder, and rows are first brought
     together by it, a large value over several tasks, so that folders hold few files.
     """
     if by:
-        df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
+        df.hint("rebalance", by).write.mode(mode).option("compression", "zstd").partitionBy(by).parquet(path)
     else:
-        df.write.mode(mode).parquet(path)
+        df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
