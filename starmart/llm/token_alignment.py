@@ -1,7 +1,8 @@
 """Tokens of two tokenizers aligned over the same bytes, and how often their ids end together.
 
 Wherever a token of each tokenizer ends at the same byte, a group closes. Short texts are
-aligned word by word, each distinct word once. Very long texts are dealt over tasks in byte
+aligned word by word, each distinct word once; their links are stored, so that no text is
+encoded again once the whole corpus is counted. Very long texts are dealt over tasks in byte
 ranges: a range yields an open prefix, which ends at its first common end, closed groups, and
 an open suffix. Such fragments compose associatively, so a tree of small merges gives the
 groups of the whole text.
@@ -29,10 +30,12 @@ from starmart.llm.words import text_slices
 KNOWN_WORDS = 1 << 19
 SLICE = 1 << 22  # bytes of text handled at once
 BROADCAST_PAIRS = 1 << 20
+SCORED_ROWS = 128  # texts whose links are looked up at once
 # Neither tokenizer joins what stands before a lone space with what follows it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
-RESULT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>"
+ALIGNED = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+SCORES = "n_best long, count_sum long, rare array<long>"
 FRAGMENT = ("id long, place long, faithful boolean, n_a long, n_b long, links array<long>, closes boolean, "
             "first_a string, first_b string, closed string, last_a string, last_b string")
 GROUPS = FRAGMENT.split("links array<long>, ")[1]
@@ -139,11 +142,10 @@ class Words:
                 codes[i] = coded(words)
         return codes
 
-    def links_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Linked pairs of distinct words, and which of ``codes`` each belongs to."""
+    def links_of(self, codes: np.ndarray) -> np.ndarray:
+        """Linked id pairs of the words in order."""
         n, first = self.facts[codes, 2], self.facts[codes, 3]
-        owner = np.repeat(np.arange(len(codes)), n)
-        return self.links[np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + first[owner]], owner
+        return self.links[np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)]
 
 
 def group_texts(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
@@ -159,32 +161,36 @@ def _words(byte_path: str, piece_path: str) -> Words:
     return Words(_pair(byte_path, piece_path))
 
 
-def _sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values, place = np.unique(keys, return_inverse=True)
-    sums = np.zeros(len(values), np.int64)
-    np.add.at(sums, place, amounts)
-    return values, sums
+def _align(paths: tuple):
+    """Map function over (key columns, text): what ``ALIGNED`` lists for every text.
 
+    A text that is empty or not given back byte for byte has no tokens.
+    """
 
-def _count_links(paths: tuple):
-    """Map function over texts: how often each pair of ids is linked."""
-
-    def count(batches):
-        words = _words(*paths)
+    def align(batches):
+        words, nothing = _words(*paths), np.empty(0, np.int64)
         for batch in batches:
-            pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for _, part in text_slices(batch.column(0), SLICE):
-                texts = words.codes([t for t in part.to_pylist() if t])
-                usable = [c for c in texts if words.facts[c, 4].all()]
-                if usable:
-                    codes, times = np.unique(np.concatenate(usable), return_counts=True)
-                    links, owner = words.links_of(codes)
-                    pairs.append(links)
-                    counts.append(times[owner])
-            found = _sum_by(np.concatenate(pairs), np.concatenate(counts))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["link", "n"])
+            for first, part in text_slices(batch.column(batch.num_columns - 1), SLICE):
+                texts = [c if words.facts[c, 4].all() else nothing for c in words.codes(part.to_pylist())]
+                codes, bounds = np.concatenate(texts), np.cumsum([0] + [len(c) for c in texts])
+                sums = [_sums(words.facts[codes, i], bounds) for i in range(3)]
+                groups = ("".join(map(words.groups.__getitem__, c.tolist())) for c in texts)
+                digests = [hashlib.sha256(g[:-1].encode()).hexdigest() if g else "" for g in groups]
+                links = _lists(np.cumsum(np.r_[0, sums[2]]), words.links_of(codes))
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(first, len(part)) for c in batch.columns[:-1]), *map(pa.array, sums), pa.array(digests, pa.string()), links],
+                    names=[*batch.schema.names[:-1], *(c.split()[0] for c in ALIGNED.split(", "))])
+
+    return align
+
+
+def _sums(amounts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of the stretches of ``amounts`` between neighbouring bounds, which may be empty."""
+    return np.diff(np.r_[0, np.cumsum(amounts, dtype=np.int64)][bounds])
 
-    return count
+
+def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int64()))
 
 
 def _score(links: np.ndarray, table: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,46 +203,22 @@ def _score(links: np.ndarray, table: tuple) -> tuple[np.ndarray, np.ndarray, np.
     return np.where(lacking, 0, counts[place]), best[place] & ~lacking, lacking
 
 
-def _describe(paths: tuple, table):
-    """Map function over (key columns, text): what ``RESULT`` lists for every text."""
+def _score_lists(table):
+    """Map function over (other columns, links): the other columns, and what ``SCORES`` lists for the links."""
 
-    def describe(batches):
-        words = _words(*paths)
-        for batch in (b for b in batches if len(b)):
-            rows, digests, rare = [np.empty((0, 6), np.int64)], [], []
-            for _, part in text_slices(batch.column(batch.num_columns - 1), SLICE):
-                texts = words.codes(part.to_pylist())
-                codes, place = np.unique(np.concatenate(texts), return_inverse=True)
-                links, owner = words.links_of(codes)
+    def score(batches):
+        for batch in batches:
+            for first in range(0, len(batch), SCORED_ROWS):
+                part = batch.slice(first, SCORED_ROWS)
+                lists = part.column(part.num_columns - 1)
+                links, bounds = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_pylist()])
                 counts, best, lacking = _score(links, table.value)
-                sums = np.zeros((len(codes), 6), np.int64)
-                sums[:, :3] = words.facts[codes, :3]
-                sums[:, 3] = sums[:, 2]
-                np.add.at(sums[:, 4], owner, best)
-                np.add.at(sums[:, 5], owner, counts)
-                starts = np.cumsum([0] + [len(t) for t in texts])[:-1]
-                found = np.add.reduceat(sums[place], starts, axis=0)
-                for i, own in enumerate(texts):
-                    if words.facts[own, 4].all():
-                        groups = "".join(map(words.groups.__getitem__, own.tolist()))
-                        digests.append(hashlib.sha256(groups[:-1].encode()).hexdigest())
-                        rare.append(links_lacking(words, own, table.value) if lacking.any() else [])
-                    else:
-                        found[i] = 0
-                        digests.append("")
-                        rare.append([])
-                rows.append(found)
-            columns = [pa.array(c) for c in np.concatenate(rows).T]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *columns, pa.array(digests, pa.string()), pa.array(rare, pa.list_(pa.int64()))],
-                names=[*batch.schema.names[:-1], *(c.split()[0] for c in RESULT.split(", "))])
-
-    return describe
-
-
-def links_lacking(words: Words, codes: np.ndarray, table: tuple) -> np.ndarray:
-    links, _ = words.links_of(codes)
-    return links[_score(links, table)[2]]
+                rare = _lists(np.cumsum(np.r_[0, _sums(lacking, bounds)]), links[lacking])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.array(_sums(best, bounds)), pa.array(_sums(counts, bounds)), rare],
+                    names=[*part.schema.names[:-1], *(c.split()[0] for c in SCORES.split(", "))])
+
+    return score
 
 
 # --- Very long texts ------------------------------------------------------------------
@@ -344,7 +326,7 @@ def _composed(fragments: DataFrame, fan: int = 16) -> DataFrame:
 
 def _pair_counts(links: DataFrame) -> DataFrame:
     """(link, n, best) of every linked pair of ids; ``best``: none of its second id's is more frequent."""
-    counts = stored(links.groupBy("link").agg(F.sum("n").alias("n")).withColumn("second", F.col("link").bitwiseAND((1 << 32) - 1)), "links")
+    counts = stored(links.groupBy("link").agg(F.count("*").alias("n")).withColumn("second", F.col("link").bitwiseAND((1 << 32) - 1)), "links")
     highest = counts.groupBy("second").agg(F.max("n").alias("highest"))
     return stored(counts.join(highest, "second").select("link", "n", (F.col("n") == F.col("highest")).alias("best")), "pairs")
 
@@ -367,13 +349,14 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, key: str = "d
     parts = stored(_ranges(long, long_text).mapInArrow(_fragments(paths), FRAGMENT), "fragments")
     parts = parts.join(parts.where("not faithful").select("id").distinct(), "id", "left_anti")
 
-    of_long = parts.select(F.explode("links").alias("link")).withColumn("n", F.lit(1).cast("long"))
-    pairs = _pair_counts(short.select("text").mapInArrow(_count_links(paths), "link long, n long").unionByName(of_long))
+    key_type = f"key {docs.schema[key].dataType.simpleString()}"
+    aligned = stored(short.mapInArrow(_align(paths), f"{key_type}, {ALIGNED}"), "aligned-texts")
+    pairs = _pair_counts(aligned.select(F.explode("links").alias("link")).unionByName(parts.select(F.explode("links").alias("link"))))
     frequent = pairs.orderBy(F.desc("n"), "link").limit(known_pairs).toPandas().sort_values("link")
     table = spark.sparkContext.broadcast(tuple(frequent[c].to_numpy(t) for c, t in (("link", np.int64), ("n", np.int64), ("best", bool))))
 
-    key_type = f"key {docs.schema[key].dataType.simpleString()}"
-    found = short.mapInArrow(_describe(paths, table), f"{key_type}, {RESULT}")
+    found = (aligned.mapInArrow(_score_lists(table), f"{key_type}, {ALIGNED.removesuffix(', links array<long>')}, {SCORES}")
+             .withColumn("n_links", F.col("n_groups")))
     sums = parts.groupBy("id").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"), F.sum(F.size("links")).alias("n_groups"))
     scores = (parts.select("id", F.explode("links").alias("link")).groupBy("id", "link").agg(F.count("*").alias("times")).join(pairs, "link")
               .groupBy("id").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),

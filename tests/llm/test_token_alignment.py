@@ -71,6 +71,13 @@ def test_equals_encoding_whole_texts(spark, paths, long_text, known_pairs):
     assert [tuple(r)[1:] for r in found] == _direct(texts, paths)
 
 
+def test_texts_are_not_encoded_again_for_the_scores(spark, paths, tmp_path):
+    spark.createDataFrame([(i, f"text {i} of the shop") for i in range(9)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    found = align_tokens(docs, *paths)
+    assert found.count() == 9 and not set(found.inputFiles()) & set(docs.inputFiles())
+
+
 def test_no_rows(spark, paths):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths).count() == 0
 
