@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from starmart.llm.shared import read_texts, stored
 from starmart.llm.words import text_slices
 
+# A task forgets its words beyond either; words of scripts without spaces are whole lines.
 KNOWN_WORDS = 1 << 19
-SLICE = 1 << 22  # bytes of text handled at once
+KNOWN_LETTERS = 1 << 25  # of words and their groups
+SLICE = 1 << 19  # bytes of text handled at once: splitting them takes many times their size
 BROADCAST_PAIRS = 1 << 20
 SCORED_ROWS = 128  # texts whose links are looked up at once
 # Neither tokenizer joins what stands before a lone space with what follows it.
@@ -101,7 +103,7 @@ class Words:
         self.forget()
 
     def forget(self) -> None:
-        self.code, self.groups = {}, []
+        self.code, self.groups, self.letters = {}, [], 0
         # Tokens of each kind, links, first link, whether usable, whether empty or with outer white space.
         self.facts = np.empty((0, 6), np.int64)
         self.links = np.empty(0, np.int64)
@@ -124,12 +126,13 @@ class Words:
         self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, np.diff(word_ends), first, faithful, outer], axis=1)])
         self.links = np.concatenate([self.links, ids_a[last_a] << 32 | ids_b[last_b]])
         self.groups += ["".join(texts[i:j]) for i, j in zip(word_ends, word_ends[1:])]
+        self.letters += sum(map(len, chain(new, texts)))
         for word in new:
             self.code[word] = len(self.code)
 
     def codes(self, texts: list[str]) -> list[np.ndarray]:
         """Codes of the words of each text."""
-        if len(self.code) > KNOWN_WORDS:
+        if len(self.code) > KNOWN_WORDS or self.letters > KNOWN_LETTERS:
             self.forget()
         split = [t.split(" ") for t in texts]
         self.learn(list(chain.from_iterable(split)))

@@ -1,12 +1,15 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starmart.llm import token_alignment
 from starmart.llm.token_alignment import align_tokens, compose, fragment
 
 
@@ -78,6 +81,24 @@ def test_texts_are_not_encoded_again_for_the_scores(spark, paths, tmp_path):
     assert found.count() == 9 and not set(found.inputFiles()) & set(docs.inputFiles())
 
 
+def test_a_task_holds_little_beside_its_texts(paths):
+    batch = pa.record_batch({"key": list(range(1000)), "text": ["the cat sat on a mat " * 200] * 1000})
+    align = token_alignment._align(tuple(paths))
+    tracemalloc.start()
+    rows = sum(map(len, align([batch])))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 1000 and most < 40 << 20
+
+
+def test_long_words_are_forgotten_before_there_are_many(paths, monkeypatch):
+    monkeypatch.setattr(token_alignment, "KNOWN_LETTERS", 100_000)
+    rng, words = random.Random(5), token_alignment.Words(token_alignment.Pair(*paths))
+    for _ in range(60):  # made up for the test: lines without a space
+        words.codes(["".join(rng.choices("aeinrst", k=5000))])
+    assert sum(map(len, words.code)) < 100_000
+
+
 def test_no_rows(spark, paths):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths).count() == 0
 
