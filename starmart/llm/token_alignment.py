@@ -28,7 +28,7 @@ from starmart.llm.shared import read_texts, stored
 from starmart.llm.words import text_slices
 
 # A task forgets its words beyond either; words of scripts without spaces are whole lines.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 3 << 17
 KNOWN_LETTERS = 1 << 25  # of words and their groups
 SLICE = 1 << 19  # bytes of text handled at once: splitting them takes many times their size
 BROADCAST_PAIRS = 1 << 20
@@ -105,7 +105,7 @@ class Words:
     def forget(self) -> None:
         self.code, self.groups, self.letters = {}, [], 0
         # Tokens of each kind, links, first link, whether usable, whether empty or with outer white space.
-        self.facts = np.empty((0, 6), np.int64)
+        self.facts = np.empty((0, 6), np.int32)
         self.links = np.empty(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
@@ -123,7 +123,8 @@ class Words:
         n_a, n_b = [len(ids) for ids in a], [len(ids) for ids in b]
         first = len(self.links) + word_ends[:-1]
         outer = [w != w.strip() or not w for w in new]
-        self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, np.diff(word_ends), first, faithful, outer], axis=1)])
+        facts = np.stack([n_a, n_b, np.diff(word_ends), first, faithful, outer], axis=1)
+        self.facts = np.concatenate([self.facts, facts.astype(np.int32)])
         self.links = np.concatenate([self.links, ids_a[last_a] << 32 | ids_b[last_b]])
         self.groups += ["".join(texts[i:j]) for i, j in zip(word_ends, word_ends[1:])]
         self.letters += sum(map(len, chain(new, texts)))
