@@ -11,6 +11,7 @@ item's answer decide.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -316,7 +317,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval
     spark = docs.sparkSession
     rows = stored(benchmark.where("text is not null").select("item_id", "text"), "benchmark")
     blocks = max(1, -(-int(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // how.block_chars))
-    n_docs, result = docs.count(), spark.createDataFrame([], HITS)
+    n_docs, found = docs.count(), []
     for block in range(blocks):
         items = _items(rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect(), how)
         if items.ids:
@@ -324,8 +325,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval
             idf = word_weights(streams, n_docs, items)
             passages = _passages(streams, items, idf, how)
             space = latent_space(passages, items, idf, how)
-            result = result.unionByName(stored(_search(passages, items, idf, space, how), "leaks"))
-    return result
+            found.append(stored(_search(passages, items, idf, space, how), "leaks"))
+    # Local rows in the union would start Python workers of another kind, which stay in memory.
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], HITS)
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval()) -> DataFrame:

@@ -355,8 +355,9 @@ def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, shares, how: Sam
     bodies = stored(bodies, "bodies")
     left = bodies.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
     right = bodies.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
-    links = pairs.join(left, "a").join(right, "b").withColumn("similarity", _similarity(shares, how)("text_a", "text_b"))
-    return stored(links.where(F.col("similarity") >= how.threshold).drop("text_a", "text_b"), "links")
+    # Only filtered by: as a column of the result it would be computed twice, by two Python workers per task.
+    similar = _similarity(shares, how)("text_a", "text_b") >= how.threshold
+    return stored(pairs.join(left, "a").join(right, "b").where(similar).select(*pairs.columns), "links")
 
 
 def near_copy_classes(docs: DataFrame, how: Sampling = Sampling(), key: str = "doc_id",
